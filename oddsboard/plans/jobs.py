@@ -232,13 +232,15 @@ def searched_board(spark: SparkSession, base: str, text: str = "qb") -> DataFram
     return views.search_table(projection_board(spark, base), text, PROJECTION_BOARD_COLUMNS)
 
 
-BOARD_ORDER = (F.col("vegas_projections_l1").desc_nulls_last(), F.col("espn_projections_l1").desc_nulls_last(),
-               F.col("player").asc_nulls_last(), F.col("team").asc_nulls_last(), F.col("position").asc_nulls_last())
+def board_order() -> list:
+    """Sportsbook L1 score, then site L1 score, descending; then player, team, position."""
+    return [F.col("vegas_projections_l1").desc_nulls_last(), F.col("espn_projections_l1").desc_nulls_last(),
+            F.col("player").asc_nulls_last(), F.col("team").asc_nulls_last(), F.col("position").asc_nulls_last()]
 
 
 def projection_board_page(spark: SparkSession, base: str, offset: int = 0, n: int = 10) -> DataFrame:
     board = projection_board(spark, base)
-    return views.sort_page(board, BOARD_ORDER, offset, n).select(
+    return views.sort_page(board, board_order(), offset, n).select(
         "row_no", "player", "team", "position", "espn_projections_l1", "vegas_projections_l1")
 
 
@@ -499,3 +501,25 @@ def merged_snapshot_runs(spark: SparkSession, base: str, location: str | None =
         part = rows_per_run(read_history(spark, location, name), name, "rows_stored")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def resumed_adp_history(spark: SparkSession, base: str, location: str | None = None,
+                        batch_rows: int | None = None) -> DataFrame:
+    """Load the ADP history incrementally in landing order, stopping after every two slices and
+    resuming from the recorded progress, then return the stored history."""
+    from oddsboard.session import fresh_location
+    from oddsboard.sources.history import read_history
+    from oddsboard.streaming.resume import load_adp_increments
+    adp_rows = _read(spark, base, "adp_rows")
+    location = location or fresh_location(spark, "resume")
+    if batch_rows is None:
+        batch_rows = max(1000, adp_rows.count() // 4 + 1)
+    while not load_adp_increments(adp_rows, location, batch_rows, max_slices=2):
+        pass
+    return read_history(spark, location, "nfl_adp")
+
+
+def attached_blend(spark: SparkSession, base: str) -> DataFrame:
+    """Every projection row with the blended stats and sportsbook scores attached (NULL for
+    players without lines); this is the last step of the projection history build."""
+    return H.build_projection_history(_read(spark, base, "book_lines"), _read(spark, base, "projection_rows")).rows

@@ -14,10 +14,15 @@ from oddsboard.presets import MAX_INLINE_ROWS, SITE_STAT_ORDER
 log = logging.getLogger(__name__)
 
 
-def drop_redeliveries(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one row per id. Rows sharing an id are exact copies, so any copy will do; the
-    hash aggregate combines copies map-side before the shuffle."""
-    return df.dropDuplicates([id_col])
+def drop_redeliveries(df: DataFrame, id_col: str, cols: Iterable[str] | None = None) -> DataFrame:
+    """Keep one row per id, with the id and ``cols`` (all columns when omitted).
+
+    Rows sharing an id are exact copies, so a distinct over the id and the needed columns
+    removes them. That is a hash aggregate, combined map-side before the shuffle, and it
+    lets the scan read only those columns."""
+    if cols is None:
+        return df.distinct()
+    return df.select(id_col, *[c for c in cols if c != id_col]).distinct()
 
 
 def refused_runs(df: DataFrame, bad: Column, reason: str) -> DataFrame:
@@ -53,20 +58,20 @@ def drop_runs(df: DataFrame, runs: DataFrame, label: str = "") -> DataFrame:
 
 def line_value_token(lines: DataFrame) -> DataFrame:
     """The second white-space-separated token of each line label, as text."""
-    return drop_redeliveries(lines, "line_id").select(
+    return drop_redeliveries(lines, "line_id", ["label"]).select(
         "line_id", nth_token(F.col("label"), 1).alias("token"))
 
 
 def cast_lenient_lines(lines: DataFrame) -> DataFrame:
     """One row per line with its number read leniently: an unreadable token gives NULL."""
-    return drop_redeliveries(lines, "line_id").select(
+    return drop_redeliveries(lines, "line_id", ["run_id", "player", "stat", "label"]).select(
         "line_id", "run_id", "player", "stat",
         read_decimal(nth_token(F.col("label"), 1)).alias("value"))
 
 
 def line_values(lines: DataFrame) -> DataFrame:
     """Typed long lines: run, date, player, lower-case stat and lenient value."""
-    return drop_redeliveries(lines, "line_id").select(
+    return drop_redeliveries(lines, "line_id", ["run_id", "date", "player", "stat", "label"]).select(
         "line_id", "run_id", "date", "player", stat_name(F.col("stat")).alias("stat"),
         read_decimal(nth_token(F.col("label"), 1)).alias("value"))
 
@@ -92,7 +97,8 @@ def refused_adp_value_runs(adp_rows: DataFrame) -> DataFrame:
 def typed_projections(projection_rows: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Projection rows of accepted runs with the eight stats as doubles (capture order kept)."""
     refused = refused_projection_value_runs(projection_rows) if refused is None else refused
-    rows = drop_runs(drop_redeliveries(projection_rows, "proj_row_id"), refused, "projection")
+    cols = ["run_id", "date", "page_no", "row_no", "player", "team", "position", *SITE_STAT_ORDER]
+    rows = drop_runs(drop_redeliveries(projection_rows, "proj_row_id", cols), refused, "projection")
     return rows.select("proj_row_id", "run_id", "date", "page_no", "row_no", "player", "team", "position",
                        *[F.col(s).cast("double").alias(s) for s in SITE_STAT_ORDER])
 
@@ -107,7 +113,8 @@ def cast_strict_projections(projection_rows: DataFrame) -> DataFrame:
 def typed_adp(adp_rows: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """ADP rows of accepted runs with adp as a double (capture order kept)."""
     refused = refused_adp_value_runs(adp_rows) if refused is None else refused
-    rows = drop_runs(drop_redeliveries(adp_rows, "adp_row_id"), refused, "ADP")
+    cols = ["run_id", "date", "page_no", "row_no", "player", "team", "position", "adp"]
+    rows = drop_runs(drop_redeliveries(adp_rows, "adp_row_id", cols), refused, "ADP")
     return rows.select("adp_row_id", "run_id", "date", "page_no", "row_no", "player", "team", "position",
                        F.col("adp").cast("double").alias("adp"))
 

@@ -63,7 +63,8 @@ def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame)
 
     A run is refused when one player has two lines for one stat, or when a projection stat
     is not a plain decimal number."""
-    projections = drop_redeliveries(projection_rows, "proj_row_id").select(
+    projections = drop_redeliveries(projection_rows, "proj_row_id",
+                                    ["run_id", "date", "player", "team", "position", *SITE_STAT_ORDER]).select(
         "proj_row_id", "run_id", "date", "player", "team", "position",
         *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
     return projection_history_from(line_values(book_lines), projections,
@@ -112,6 +113,3 @@ def player_directory(summary: DataFrame) -> DataFrame:
     first = summary.groupBy("gsis_id").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
     return first.select(*[F.col(f"_first.{c}").alias(c) if c != "gsis_id" else F.col("gsis_id") for c in cols])
 
-
-def drop_adp_redeliveries(adp_rows: DataFrame) -> DataFrame:
-    return drop_redeliveries(adp_rows, "adp_row_id")

@@ -174,7 +174,7 @@ def name_keys(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- ordinals and ranks
 
 def capture_order(spark: SparkSession, base: str) -> DataFrame:
-    rows = drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id")
+    rows = drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id", ["run_id", "page_no", "row_no"])
     return ordinal_within(rows, ["run_id"], "page_no", ["row_no", "adp_row_id"], "index").select(
         "adp_row_id", "run_id", "index")
 
@@ -189,7 +189,8 @@ def adp_overall_ranks(spark: SparkSession, base: str) -> DataFrame:
 
 def first_pages(spark: SparkSession, base: str, rows: int = 50, pages: int = 3) -> DataFrame:
     """ADP rows a capture limited to the first ``pages`` pages of ``rows`` rows would see."""
-    adp = drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id").where(F.col("row_no") < rows)
+    adp = drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id",
+                            ["run_id", "page_no", "row_no", "player", "adp"]).where(F.col("row_no") < rows)
     page_keys = adp.select("run_id", "page_no").distinct()
     w = Window.partitionBy("run_id").orderBy("page_no")
     kept = page_keys.select("run_id", "page_no", F.dense_rank().over(w).alias("_p")).where(F.col("_p") <= pages)
@@ -364,7 +365,8 @@ def match_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, base: str) -> DataFrame:
-    values = drop_redeliveries(_read(spark, base, "book_lines"), "line_id").select(
+    values = drop_redeliveries(_read(spark, base, "book_lines"), "line_id",
+                               ["run_id", "stat", "date", "player", "label"]).select(
         "run_id", "stat", "date", "player", read_decimal(nth_token(F.col("label"), 1)).alias("value"))
     per_player = values.groupBy("run_id", "stat", "player").agg(
         F.max("date").alias("date"), F.count(F.lit(1)).alias("_n"),
@@ -383,7 +385,7 @@ def namesakes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_team_codes(spark: SparkSession, base: str) -> DataFrame:
-    teams = (drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id")
+    teams = (drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id", ["team"])
              .select(upper_team(F.col("team")).alias("team_code")).where(F.col("team_code").isNotNull())
              .groupBy("team_code").agg(F.count(F.lit(1)).alias("adp_rows")))
     roster_codes = scan_roster(spark, base).select(F.col("team_abbr").alias("team_code")).where(

@@ -31,7 +31,8 @@ def read_history(spark: SparkSession, location: str, history: str) -> DataFrame
     path = history_path(location, history)
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(HISTORY_SCHEMAS[history]).parquet(path)
+    schema = HISTORY_SCHEMAS[history]
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def _columns(df: DataFrame, history: str) -> DataFrame:

@@ -52,4 +52,6 @@ def scan_capture_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_snapshots(spark: SparkSession, location: str, history: str) -> DataFrame:
     """Read a whole history table written by the sinks (partitioned by date)."""
-    return spark.read.schema(HISTORY_SCHEMAS[history]).parquet(f"{location.rstrip('/')}/{history}")
+    schema = HISTORY_SCHEMAS[history]
+    stored = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{history}")
+    return stored.select(*[f.name for f in schema.fields])

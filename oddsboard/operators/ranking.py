@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsboard.session import cut_lineage
+
 
 def value_ranks(df: DataFrame, by: Sequence[str], value: str, out: str,
                 descending: bool = False) -> DataFrame:
@@ -58,36 +60,41 @@ def ordinal_within(df: DataFrame, group: Sequence[str], bucket: str, order: Sequ
     ``bucket`` and then ``order``, numbered without gaps.
 
     Rows are numbered inside each (group, bucket) - a capture page, bounded by the page size -
-    and each bucket is shifted by the row count of the buckets before it."""
+    and each bucket is shifted by the row count of the buckets before it. The offsets table
+    (one row per bucket) is written once, so the planner sees its real size and can broadcast
+    it instead of shuffling the rows again."""
     local = df.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(*order)) - 1)
     sizes = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = cut_lineage(sizes.select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")),
+                          "offsets")
     joined = join_back(local, offsets, [*group, bucket], "inner")
     return joined.select(*df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(out))
 
 
 def run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
     """Per run, position and value: ``position_rank`` (within run and position) and
-    ``overall_rank`` (within run), as one small table keyed by (run_id, position, value)."""
-    counts = df.groupBy("run_id", "position", value).agg(F.count(F.lit(1)).alias("_c")).where(
-        F.col(value).isNotNull())
-    asc = Window.partitionBy("run_id", "position").orderBy(F.col(value).asc()).rowsBetween(
+    ``overall_rank`` (within run), as one small table keyed by (run_id, position, value).
+
+    The table has one row per distinct value, so its size follows the runs and the value
+    resolution, not the number of rows. Its three windows are all clustered by run_id and
+    share one exchange."""
+    counts = (df.where(F.col(value).isNotNull()).groupBy("run_id", "position", value)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    in_position = Window.partitionBy("run_id", "position").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    by_position = counts.select(
-        "run_id", "position", value, "_c",
-        F.when(F.col("position").isNotNull(), F.sum("_c").over(asc) - (F.col("_c") - 1) / 2.0)
-        .alias("position_rank"))
-    totals = counts.groupBy("run_id", value).agg(F.sum("_c").alias("_c"))
-    overall = Window.partitionBy("run_id").orderBy(F.col(value).asc()).rowsBetween(
+    up_to_value = Window.partitionBy("run_id").orderBy(value).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    by_run = totals.select("run_id", value, (F.sum("_c").over(overall) - (F.col("_c") - 1) / 2.0)
-                           .alias("overall_rank"))
-    return by_position.join(by_run, ["run_id", value], "inner").select(
-        "run_id", "position", value, "position_rank", "overall_rank")
+    same_value = Window.partitionBy("run_id", value)
+    return counts.select(
+        "run_id", "position", value,
+        F.when(F.col("position").isNotNull(), F.sum("_c").over(in_position) - (F.col("_c") - 1) / 2.0)
+        .alias("position_rank"),
+        (F.sum("_c").over(up_to_value) - (F.sum("_c").over(same_value) - 1) / 2.0).alias("overall_rank"))
 
 
 def with_run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
-    """``df`` with ``position_rank`` and ``overall_rank`` of ``value``, in one join back."""
-    return join_back(df, run_ranks(df, value), ["run_id", "position", value])
+    """``df`` with ``position_rank`` and ``overall_rank`` of ``value``, in one join back to a
+    written rank table (broadcast when the planner finds it small)."""
+    return join_back(df, cut_lineage(run_ranks(df, value), "ranks"), ["run_id", "position", value])

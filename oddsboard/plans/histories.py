@@ -16,6 +16,7 @@ from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
 from oddsboard.operators.ranking import ordinal_within, with_run_ranks
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER
 from oddsboard.schemas import ADP_HISTORY_COLUMNS, PROJECTION_HISTORY_COLUMNS
+from oddsboard.session import cut_lineage
 
 
 @dataclass
@@ -41,7 +42,8 @@ def build_adp_history(adp_rows: DataFrame) -> Build:
     """Every ADP row of every accepted run, numbered in capture order (``index``) and ranked
     by ADP within its position and within its run, ties sharing their average rank."""
     refused = small_table(refused_adp_value_runs(adp_rows))
-    return Build(adp_history_from_typed(typed_adp(adp_rows, refused)), _with_history(refused, ADP_HISTORY))
+    typed = cut_lineage(typed_adp(adp_rows, refused), "typed-adp")
+    return Build(adp_history_from_typed(typed), _with_history(refused, ADP_HISTORY))
 
 
 def projection_history_from(values: DataFrame, projections: DataFrame, refused: DataFrame) -> Build:
@@ -51,7 +53,7 @@ def projection_history_from(values: DataFrame, projections: DataFrame, refused:
     wide = pivot_with_counts(values)
     refused = small_table(refused_repeat_runs(wide).unionByName(refused.select("run_id", "date", "reason")))
     wide_ok = drop_runs(wide, refused, "projection").select("run_id", "player", "date", *BLEND_STAT_ORDER)
-    proj_ok = drop_runs(projections, refused)
+    proj_ok = cut_lineage(drop_runs(projections, refused), "typed-projections")
     blended = blend_matched(match_lines(wide_ok, proj_ok))
     rows = attach_blend(proj_ok, blended.drop("date"))
     return Build(rows.select(*PROJECTION_HISTORY_COLUMNS), _with_history(refused, PROJECTION_HISTORY))

@@ -26,8 +26,14 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so later stages and retries read it
-    back instead of recomputing its whole lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    Later branches, stages and retried tasks then read these files instead of recomputing the
+    lineage; a lost executor costs no recomputation of what was written. Unlike an RDD
+    checkpoint this computes ``df`` once, and the copy is columnar, so readers prune columns
+    and push filters into it."""
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

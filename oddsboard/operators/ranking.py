@@ -33,14 +33,16 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str, out: str,
     return counts.select(*by, value, (F.sum("_c").over(w) - (F.col("_c") - 1) / 2.0).alias(out))
 
 
-def join_back(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_back(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left",
+              not_null: Sequence[str] = ()) -> DataFrame:
     """``df`` with the non-key columns of ``table`` (derived from ``df``), matched on ``keys``
-    with NULL equal to NULL. The key columns of ``table`` are renamed first, because both
-    sides stem from the same plan."""
+    with NULL equal to NULL. Keys listed in ``not_null`` never hold NULL and are compared
+    plainly, so an existing hash partitioning on them can serve the join. The key columns of
+    ``table`` are renamed first, because both sides stem from the same plan."""
     renamed = table.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in table.columns])
     cond = None
     for c in keys:
-        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        term = (F.col(c) == F.col(f"_k_{c}")) if c in not_null else F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         cond = term if cond is None else cond & term
     joined = df.join(renamed, cond, how)
     extra = [c for c in table.columns if c not in keys]
@@ -60,16 +62,16 @@ def ordinal_within(df: DataFrame, group: Sequence[str], bucket: str, order: Sequ
     ``bucket`` and then ``order``, numbered without gaps.
 
     Rows are numbered inside each (group, bucket) - a capture page, bounded by the page size -
-    and each bucket is shifted by the row count of the buckets before it. The offsets table
-    (one row per bucket) is written once, so the planner sees its real size and can broadcast
-    it instead of shuffling the rows again."""
+    and each bucket is shifted by the row count of the buckets before it. The group and
+    bucket columns must not be NULL: the join back to the offsets (one row per bucket) then
+    uses plain equality and reuses the rows' partitioning from the numbering window, so only
+    the small offsets table moves."""
     local = df.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(*order)) - 1)
     sizes = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cut_lineage(sizes.select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")),
-                          "offsets")
-    joined = join_back(local, offsets, [*group, bucket], "inner")
+    offsets = sizes.select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = join_back(local, offsets, [*group, bucket], "inner", not_null=[*group, bucket])
     return joined.select(*df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(out))
 
 
@@ -97,4 +99,5 @@ def run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
 def with_run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
     """``df`` with ``position_rank`` and ``overall_rank`` of ``value``, in one join back to a
     written rank table (broadcast when the planner finds it small)."""
-    return join_back(df, cut_lineage(run_ranks(df, value), "ranks"), ["run_id", "position", value])
+    return join_back(df, cut_lineage(run_ranks(df, value), "ranks"), ["run_id", "position", value],
+                     not_null=["run_id"])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,19 @@ from oddsboard.schemas import ADP_HISTORY_COLUMNS, PROJECTION_HISTORY_COLUMNS
 from oddsboard.session import cut_lineage
 
 
-@dataclass
 class Build:
-    """A built history and the runs it refused (``run_id, date, reason``)."""
-    rows: DataFrame
-    refused: DataFrame
+    """A history build: the runs it refused (``run_id, history, reason, date``) and its rows.
+
+    The rows are planned on first use, so a caller that only reports refusals never pays for
+    materialising the accepted rows."""
+
+    def __init__(self, rows: Callable[[], DataFrame] | DataFrame, refused: DataFrame):
+        self._rows = rows
+        self.refused = refused
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._rows() if callable(self._rows) else self._rows
 
 
 def _with_history(refused: DataFrame, history: str) -> DataFrame:
@@ -42,8 +51,8 @@ def build_adp_history(adp_rows: DataFrame) -> Build:
     """Every ADP row of every accepted run, numbered in capture order (``index``) and ranked
     by ADP within its position and within its run, ties sharing their average rank."""
     refused = small_table(refused_adp_value_runs(adp_rows))
-    typed = cut_lineage(typed_adp(adp_rows, refused), "typed-adp")
-    return Build(adp_history_from_typed(typed), _with_history(refused, ADP_HISTORY))
+    return Build(lambda: adp_history_from_typed(cut_lineage(typed_adp(adp_rows, refused), "typed-adp")),
+                 _with_history(refused, ADP_HISTORY))
 
 
 def projection_history_from(values: DataFrame, projections: DataFrame, refused: DataFrame) -> Build:
@@ -52,11 +61,14 @@ def projection_history_from(values: DataFrame, projections: DataFrame, refused:
     leaving out ``refused`` runs and runs where a player has two lines for one stat."""
     wide = pivot_with_counts(values)
     refused = small_table(refused_repeat_runs(wide).unionByName(refused.select("run_id", "date", "reason")))
-    wide_ok = drop_runs(wide, refused, "projection").select("run_id", "player", "date", *BLEND_STAT_ORDER)
-    proj_ok = cut_lineage(drop_runs(projections, refused), "typed-projections")
-    blended = blend_matched(match_lines(wide_ok, proj_ok))
-    rows = attach_blend(proj_ok, blended.drop("date"))
-    return Build(rows.select(*PROJECTION_HISTORY_COLUMNS), _with_history(refused, PROJECTION_HISTORY))
+
+    def rows() -> DataFrame:
+        wide_ok = drop_runs(wide, refused, "projection").select("run_id", "player", "date", *BLEND_STAT_ORDER)
+        proj_ok = cut_lineage(drop_runs(projections, refused), "typed-projections")
+        blended = blend_matched(match_lines(wide_ok, proj_ok))
+        return attach_blend(proj_ok, blended.drop("date")).select(*PROJECTION_HISTORY_COLUMNS)
+
+    return Build(rows, _with_history(refused, PROJECTION_HISTORY))
 
 
 def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame) -> Build:

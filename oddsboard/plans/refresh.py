@@ -43,9 +43,12 @@ def adp_history_from_pages(pages: DataFrame) -> Build:
     rows = rows.withColumn("adp_text", trim_white_space(F.col("adp_text")))
     bad_value = refused_runs(rows, ~is_plain_decimal(F.col("adp_text")), "bad_adp_value")
     refused = small_table(bad_value.unionByName(uneven))
-    typed = drop_runs(rows, refused, "ADP").withColumn("adp", F.col("adp_text").cast("double"))
-    numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "page_id"], "index")
-    history = with_run_ranks(numbered, "adp").select(*ADP_HISTORY_COLUMNS)
+
+    def history() -> DataFrame:
+        typed = drop_runs(rows, refused, "ADP").withColumn("adp", F.col("adp_text").cast("double"))
+        numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "page_id"], "index")
+        return with_run_ranks(numbered, "adp").select(*ADP_HISTORY_COLUMNS)
+
     return Build(history, refused.select("run_id", F.lit(ADP_HISTORY).alias("history"), "reason", "date"))
 
 

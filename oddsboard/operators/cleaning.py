@@ -123,3 +123,28 @@ def cast_strict_adp(adp_rows: DataFrame) -> DataFrame:
     """One row per ADP row of accepted runs with adp as a number; a run with an unreadable
     ADP is left out whole."""
     return typed_adp(adp_rows).select("adp_row_id", "run_id", "date", "player", "team", "position", "adp")
+
+
+def stamp_date(df: DataFrame, date) -> DataFrame:
+    """Give every row the run's date, read once per run (never the clock of each task)."""
+    return df.withColumn("date", F.lit(date).cast("date"))
+
+
+def fill_missing(df: DataFrame, cols: Iterable[str], value: float = 0.0) -> DataFrame:
+    """Replace NULL in ``cols`` by ``value`` (gaps of a pivot become 0)."""
+    return df.fillna(value, subset=list(cols))
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name, keeping spaces and other characters."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """All rows of several captures or pages by column name, repeats kept."""
+    if not dfs:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

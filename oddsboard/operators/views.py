@@ -102,3 +102,14 @@ def top_k_by_group(df: DataFrame, by: str, value: str, k: int, out: str = "pos_r
         F.col(out) <= k)
     from oddsboard.operators.ranking import join_back
     return join_back(df, ranks, [by, value], "inner")
+
+
+def draft_board(history: DataFrame, cols: Sequence[str], search: str | None = None,
+                order: Sequence[Column] | None = None, offset: int = 0, n: int | None = None) -> DataFrame:
+    """The newest snapshot of a stored history in the chosen columns, optionally filtered by a
+    search text over those columns and cut to one sorted page."""
+    board = select_columns(latest_snapshot(history), cols)
+    board = search_table(board, search, cols)
+    if n is not None:
+        board = sort_page(board, list(order or [F.col(c).asc_nulls_last() for c in cols]), offset, n)
+    return board

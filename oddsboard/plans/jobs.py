@@ -525,3 +525,14 @@ def attached_blend(spark: SparkSession, base: str) -> DataFrame:
     """Every projection row with the blended stats and sportsbook scores attached (NULL for
     players without lines); this is the last step of the projection history build."""
     return H.build_projection_history(_read(spark, base, "book_lines"), _read(spark, base, "projection_rows")).rows
+
+
+def draft_value_over_replacement(spark: SparkSession, base: str) -> DataFrame:
+    """Newest projection snapshot ranked by value over replacement: the best available score
+    (sportsbook-blended where lines exist, else the site's) minus the score of the first player
+    beyond the starters of a 12-team league at that position."""
+    from oddsboard.operators.draft_value import best_projection, value_over_replacement
+    board = latest_projection_history(spark, base).select(
+        "run_id", "player", "team", "position", best_projection().alias("score"))
+    return value_over_replacement(board).select(
+        "run_id", "player", "team", "position", "score", "replacement_score", "vor", "vor_rank")

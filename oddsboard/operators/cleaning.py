@@ -39,7 +39,11 @@ def small_table(df: DataFrame) -> DataFrame:
     if len(rows) > MAX_INLINE_ROWS:
         from oddsboard.session import cut_lineage
         return cut_lineage(df)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    if "run_id" in df.columns:
+        # The run ids are already in hand: drop_runs uses them without another job.
+        local._run_ids = sorted({r["run_id"] for r in rows})
+    return local
 
 
 def drop_runs(df: DataFrame, runs: DataFrame, label: str = "") -> DataFrame:
@@ -48,7 +52,9 @@ def drop_runs(df: DataFrame, runs: DataFrame, label: str = "") -> DataFrame:
     The refused runs are few (one per bad capture), so their ids are fetched and applied as
     a literal filter that reaches the scan. A list beyond the inline limit falls back to a
     shuffled anti join, so nothing unbounded is pulled to the driver."""
-    ids = [r[0] for r in runs.select("run_id").distinct().limit(MAX_INLINE_ROWS + 1).collect()]
+    ids = getattr(runs, "_run_ids", None)
+    if ids is None:
+        ids = [r[0] for r in runs.select("run_id").distinct().limit(MAX_INLINE_ROWS + 1).collect()]
     if len(ids) > MAX_INLINE_ROWS:
         return df.join(runs.select("run_id").distinct(), "run_id", "left_anti")
     if ids and label:

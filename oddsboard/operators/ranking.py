@@ -69,12 +69,28 @@ def ordinal_within(df: DataFrame, group: Sequence[str], bucket: str, order: Sequ
     local = df.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(*order)) - 1)
     sizes = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = prefix_sums(sizes, group, bucket, "_n", "_off")
     joined = join_back(local, offsets, [*group, bucket], "inner", not_null=[*group, bucket])
     return joined.select(*df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(out))
 
 
+def prefix_sums(sizes: DataFrame, group: Sequence[str], bucket: str, size: str, out: str,
+                block: int = 1024) -> DataFrame:
+    """Per ``group`` and integer ``bucket``, the sum of ``size`` over the group's smaller
+    buckets (an exclusive running total), in two levels: totals of blocks of ``block``
+    consecutive buckets are summed over the group, and buckets are summed inside their block.
+    No window then sees more than one block's buckets or one group's block totals."""
+    blocked = sizes.withColumn("_blk", F.floor(F.col(bucket) / block))
+    totals = blocked.groupBy(*group, "_blk").agg(F.sum(size).alias("_blk_n"))
+    before_block = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_offsets = totals.select(*group, "_blk", F.coalesce(F.sum("_blk_n").over(before_block), F.lit(0))
+                                  .alias("_blk_off"))
+    inside = Window.partitionBy(*group, "_blk").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.select(*group, "_blk", bucket, F.coalesce(F.sum(size).over(inside), F.lit(0)).alias("_in"))
+    return local.join(block_offsets, [*group, "_blk"], "inner").select(
+        *group, bucket, (F.col("_blk_off") + F.col("_in")).alias(out))
+
+
 def run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
     """Per run, position and value: ``position_rank`` (within run and position) and
     ``overall_rank`` (within run), as one small table keyed by (run_id, position, value).

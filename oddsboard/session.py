@@ -14,8 +14,13 @@ def shared_dir(spark: SparkSession) -> str:
     is taken from the session and never invented here.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so a local folder is shared by all its executors.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for lineage cuts")
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -145,3 +145,12 @@ def test_top_k_keeps_ties(spark):
                                "position string, score double")
     got = sorted((r["position"] or "", r["score"], r["pos_rank"]) for r in top_k_by_group(df, "position", "score", 2).collect())
     assert got == [("", 1.0, 1), ("QB", 9.0, 2), ("QB", 9.0, 2), ("QB", 10.0, 1)]
+
+
+def test_prefix_sums_in_blocks_match_running_totals(spark):
+    from oddsboard.operators.ranking import prefix_sums
+    sizes = [(g, p, (g * 7 + p * 3) % 5 + 1) for g in (1, 2) for p in range(0, 23, 2)]
+    df = spark.createDataFrame(sizes, "g long, p int, n long")
+    got = {(r["g"], r["p"]): r["off"] for r in prefix_sums(df, ["g"], "p", "n", "off", block=3).collect()}
+    for g, p, _ in sizes:
+        assert got[(g, p)] == sum(n for gg, pp, n in sizes if gg == g and pp < p)

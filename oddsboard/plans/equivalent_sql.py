@@ -190,8 +190,8 @@ SELECT run_id, tab AS stat, max(date) AS date, sum(n) AS cards, sum(bad) AS unre
        count(CASE WHEN n >= 2 THEN 1 END) AS repeated_players
 FROM per_player GROUP BY run_id, tab"""
 FIRST_PAGES = f"""WITH {ADP_CTES},
-paged AS (SELECT *, dense_rank() OVER (PARTITION BY run_id ORDER BY page_no) AS p FROM adp_d WHERE row_no < 50)
-SELECT adp_row_id, run_id, page_no, row_no, player, adp FROM paged WHERE p <= 3"""
+paged AS (SELECT *, dense_rank() OVER (PARTITION BY run_id ORDER BY page_no) AS p FROM adp_d)
+SELECT adp_row_id, run_id, page_no, row_no, player, adp FROM paged WHERE p <= 3 AND row_no < 50"""
 MATCH_RATES = f"""WITH {SUMMARY_CTES}
 SELECT date, count(*) AS rows, count(CASE WHEN proj_run_id IS NULL THEN 1 END) AS without_projection,
        count(CASE WHEN gsis_id IS NULL THEN 1 END) AS without_gsis_id

@@ -190,11 +190,11 @@ def adp_overall_ranks(spark: SparkSession, base: str) -> DataFrame:
 def first_pages(spark: SparkSession, base: str, rows: int = 50, pages: int = 3) -> DataFrame:
     """ADP rows a capture limited to the first ``pages`` pages of ``rows`` rows would see."""
     adp = drop_redeliveries(_read(spark, base, "adp_rows"), "adp_row_id",
-                            ["run_id", "page_no", "row_no", "player", "adp"]).where(F.col("row_no") < rows)
+                            ["run_id", "page_no", "row_no", "player", "adp"])
     page_keys = adp.select("run_id", "page_no").distinct()
     w = Window.partitionBy("run_id").orderBy("page_no")
     kept = page_keys.select("run_id", "page_no", F.dense_rank().over(w).alias("_p")).where(F.col("_p") <= pages)
-    return adp.join(kept.drop("_p"), ["run_id", "page_no"], "left_semi").select(
+    return adp.where(F.col("row_no") < rows).join(kept.drop("_p"), ["run_id", "page_no"], "left_semi").select(
         "adp_row_id", "run_id", "page_no", "row_no", "player", "adp")
 
 

@@ -17,8 +17,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and spark.sparkContext.master.startswith("local"):
         # A local session has one machine, so a local folder is shared by all its executors.
         import tempfile
-        path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder all executors share")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -12,7 +12,7 @@ from oddsboard.functions.text import read_decimal, strip_periods, upper_team
 from oddsboard.operators.blending import attach_blend, blend_matched, match_lines
 from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_values,
                                           refused_adp_value_runs, refused_projection_value_runs,
-                                          small_table, typed_adp, typed_projections)
+                                          small_table, typed_adp)
 from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
 from oddsboard.operators.ranking import ordinal_within, with_run_ranks
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER

@@ -29,7 +29,7 @@ from oddsboard.operators.scoring import score_by_league_rules as league_scores
 from oddsboard.operators.scoring import score_leagues as builtin_scores
 from oddsboard.operators.scoring import score_one_league
 from oddsboard.plans import histories as H
-from oddsboard.presets import ADP_BOARD_COLUMNS, PROJECTION_BOARD_COLUMNS
+from oddsboard.presets import ADP_BOARD_COLUMNS, BLEND_STAT_ORDER, PROJECTION_BOARD_COLUMNS
 from oddsboard.sources.tables import read_table, scan_capture_pages, scan_roster
 
 
@@ -536,3 +536,21 @@ def draft_value_over_replacement(spark: SparkSession, base: str) -> DataFrame:
         "run_id", "player", "team", "position", best_projection().alias("score"))
     return value_over_replacement(board).select(
         "run_id", "player", "team", "position", "score", "replacement_score", "vor", "vor_rank")
+
+
+def blend_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted run and stat: how many site projection rows the book matched by player,
+    how many of them took the sportsbook line, and how many fell back to the site's number
+    because the line was 0 or missing; with the run's projection rows for the match rate."""
+    wide, proj = _accepted_inputs(spark, base)
+    matched = match_rows(wide, proj)
+    stats = F.explode(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(f"{s}_vegas").alias("line"))
+                                for s in BLEND_STAT_ORDER])).alias("s")
+    per_stat = (matched.select("run_id", "date", stats)
+                .groupBy("run_id", "s.stat").agg(
+                    F.max("date").alias("date"), F.count(F.lit(1)).alias("matched_rows"),
+                    F.count(F.when(F.col("s.line") != 0, 1)).alias("line_used"),
+                    F.count(F.when(F.col("s.line") == 0, 1)).alias("fell_back")))
+    totals = proj.groupBy("run_id").agg(F.count(F.lit(1)).alias("projection_rows"))
+    return per_stat.join(totals, "run_id", "inner").select(
+        "run_id", "date", "stat", "projection_rows", "matched_rows", "line_used", "fell_back")

@@ -154,3 +154,19 @@ def test_prefix_sums_in_blocks_match_running_totals(spark):
     got = {(r["g"], r["p"]): r["off"] for r in prefix_sums(df, ["g"], "p", "n", "off", block=3).collect()}
     for g, p, _ in sizes:
         assert got[(g, p)] == sum(n for gg, pp, n in sizes if gg == g and pp < p)
+
+
+def test_blend_coverage_counts(spark, tmp_path):
+    from oddsboard.plans import jobs
+    lines = b.lines(spark, [("Quinn Able", "Pass_Yards", "O 4200.5"), ("Quinn Able", "Ints", "O 0"),
+                            ("W.R. Baker", "Rec_Yards", "O 1100.5")])
+    proj = b.projections(spark, [("Quinn Able", "Buf", "QB", ABLE), ("W.R. Baker", "Phi", "WR", BAKER),
+                                 ("R.B. Cole", "Wsh", "RB", COLE)])
+    lines.write.parquet(str(tmp_path / "book_lines.parquet"))
+    proj.write.parquet(str(tmp_path / "projection_rows.parquet"))
+    got = {r["stat"]: (r["projection_rows"], r["matched_rows"], r["line_used"], r["fell_back"])
+           for r in jobs.blend_coverage(spark, str(tmp_path)).collect()}
+    assert got["pass_yards"] == (3, 2, 1, 1)
+    assert got["ints"] == (3, 2, 0, 2)
+    assert got["rec_yards"] == (3, 2, 1, 1)
+    assert len(got) == 8

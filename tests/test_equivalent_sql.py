@@ -61,3 +61,20 @@ def test_job_matches_sql(spark, data_dir, scale, name):
     want_cols = [d[0] for d in want.description]
     assert [c.lower() for c in got.columns] == [c.lower() for c in want_cols], name
     assert_same(got.collect(), want.fetchall(), f"{name} at {scale}")
+
+
+@pytest.mark.parametrize("name", ["adp_history", "projection_history", "summary", "draft_value", "first_pages"])
+def test_sort_merge_paths_match_sql(spark, data_dir, name):
+    """The same results when no side may be broadcast (the path large inputs take)."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        test_job_matches_sql(spark, data_dir, "odd", name)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

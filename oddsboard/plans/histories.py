@@ -59,7 +59,8 @@ def projection_history_from(values: DataFrame, projections: DataFrame, refused:
     """Projection history from typed long lines (``run_id, date, player, stat, value``) and
     typed projection rows (``run_id, date, player, team, position`` and the eight stats),
     leaving out ``refused`` runs and runs where a player has two lines for one stat."""
-    wide = pivot_with_counts(values)
+    # The lines are the largest input: pivot them once; refusal checks and the blend read it.
+    wide = cut_lineage(pivot_with_counts(values), "wide-lines")
     refused = small_table(refused_repeat_runs(wide).unionByName(refused.select("run_id", "date", "reason")))
 
     def rows() -> DataFrame:

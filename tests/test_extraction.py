@@ -105,3 +105,19 @@ def test_malformed_corpus_is_parsed(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("page_id", "html")
     assert element_text(pages, "a").count() == 1413
     assert element_text(pages, "div", "ad").count() == 250
+
+
+def test_refresh_from_captured_pages(spark, data_dir):
+    """The stored captures hold three runs; one has a board page without a team element."""
+    import tempfile
+
+    from oddsboard.plans.jobs import refused_capture_runs
+    from oddsboard.plans.refresh import refresh_adp
+    from oddsboard.sources.history import read_history
+    base = f"{data_dir}/sf0.001"
+    history = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    appended = refresh_adp(spark, base, history)
+    assert sorted(r[0] for r in appended.select("run_id").distinct().collect()) == [2026090801, 2026090902]
+    assert read_history(spark, history, "nfl_adp").count() == appended.count()
+    refused = {(r["run_id"], r["history"], r["reason"]) for r in refused_capture_runs(spark, base).collect()}
+    assert (2026090901, "nfl_adp", "malformed_page") in refused

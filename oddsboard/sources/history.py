@@ -71,7 +71,7 @@ def merge_snapshot_runs(df: DataFrame, location: str, history: str,
     touched = new.select("run_id", "date")
     if remove_runs is not None:
         touched = touched.unionByName(remove_runs.select("run_id", "date"))
-    touched = cut_lineage(touched.distinct())
+    touched = touched.distinct()
     stored = read_history(spark, location, history)
     merged = new
     if stored is not None:

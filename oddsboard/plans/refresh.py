@@ -4,10 +4,13 @@ Run one from the command line::
 
     python -m oddsboard.plans.refresh adp --pages DIR --history DIR
     python -m oddsboard.plans.refresh projections --pages DIR --history DIR
+    python -m oddsboard.plans.refresh histories --pages DIR --history DIR --mode merge
 
-``--pages`` is a folder holding ``capture_pages.parquet``; ``--history`` is the folder that
-holds (or will hold) the ``nfl_adp`` and ``nfl_projections`` tables. Refused runs are
-appended, with their reason, to the ``refused_runs`` table beside the histories.
+``--pages`` is a folder holding ``capture_pages.parquet`` (for ``histories``: the extracted
+row tables ``book_lines``, ``projection_rows`` and ``adp_rows``); ``--history`` is the folder
+that holds (or will hold) the ``nfl_adp`` and ``nfl_projections`` tables. ``--mode`` chooses
+append, replace (the dates written) or merge (by run). Refused runs are appended, with their
+reason, to the ``refused_runs`` table beside the histories.
 """
 
 from __future__ import annotations
@@ -90,13 +93,38 @@ def refresh_projections(spark: SparkSession, pages_location: str, history_locati
     return append_snapshot(build.rows, history_location, PROJECTION_HISTORY)
 
 
+def write_histories(spark: SparkSession, tables_location: str, history_location: str,
+                    mode: str = "append") -> dict:
+    """Build both histories from the extracted row tables, write them partitioned by date in
+    the chosen mode, and record refused runs; returns the written rows per history."""
+    from oddsboard.plans.histories import build_adp_history, build_projection_history
+    from oddsboard.sources.history import merge_snapshot_runs, replace_snapshot_dates
+    writers = {"append": append_snapshot, "replace": replace_snapshot_dates, "merge": merge_snapshot_runs}
+    if mode not in writers:
+        raise ValueError(f"mode must be one of {sorted(writers)}")
+    lines = read_table(spark, tables_location, "book_lines", strict=True)
+    projections = read_table(spark, tables_location, "projection_rows", strict=True)
+    adp = read_table(spark, tables_location, "adp_rows", strict=True)
+    written = {}
+    for name, build in ((PROJECTION_HISTORY, build_projection_history(lines, projections)),
+                        (ADP_HISTORY, build_adp_history(adp))):
+        _report(build, history_location)
+        written[name] = writers[mode](build.rows, history_location, name)
+    return written
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("which", choices=["adp", "projections"])
-    parser.add_argument("--pages", required=True, help="folder holding capture_pages.parquet")
+    parser.add_argument("which", choices=["adp", "projections", "histories"])
+    parser.add_argument("--pages", required=True, help="folder holding the captured pages or row tables")
     parser.add_argument("--history", required=True, help="folder of the history tables")
+    parser.add_argument("--mode", default="append", choices=["append", "replace", "merge"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"refresh-{args.which}").getOrCreate()
+    if args.which == "histories":
+        for name, rows in write_histories(spark, args.pages, args.history, args.mode).items():
+            log.warning("%s: wrote %d rows", name, rows.count())
+        return
     job = refresh_adp if args.which == "adp" else refresh_projections
     rows = job(spark, args.pages, args.history)
     log.warning("appended %d rows", rows.count())

@@ -61,3 +61,14 @@ def test_merge_runs_replaces_whole_runs_only(spark, data_dir):
     gone = rows.where(F.col("date") == single).select("run_id", "date").distinct()
     merge_snapshot_runs(rows.limit(0), location, "nfl_adp", remove_runs=gone)
     assert read_history(spark, location, "nfl_adp").where(F.col("date") == single).count() == 0
+
+
+def test_write_histories_merge_is_idempotent(spark, data_dir):
+    from oddsboard.plans.refresh import write_histories
+    location = _fresh()
+    base = f"{data_dir}/sf0.001"
+    write_histories(spark, base, location, "merge")
+    write_histories(spark, base, location, "merge")
+    assert _counts(read_history(spark, location, "nfl_adp")) == _counts(jobs.adp_history(spark, base))
+    assert _counts(read_history(spark, location, "nfl_projections")) == _counts(jobs.projection_history(spark, base))
+    assert spark.read.parquet(f"{location}/refused_runs").select("run_id").distinct().count() == 3

@@ -281,8 +281,15 @@ def picker_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def player_id_lookup(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:
-    player = default_trend_player(spark, base) if player is None else player
-    return views.lookup_player_id(directory(spark, base), player)
+    """The roster ids behind a picker name; without a name, the picker's first choice.
+
+    The directory holds one row per roster id; it is written once and read by both steps."""
+    from oddsboard.session import cut_lineage
+    names = cut_lineage(directory(spark, base), "directory")
+    if player is None:
+        first = views.player_choices(names).orderBy("choice_no").select("player").first()
+        player = "" if first is None else first[0]
+    return views.lookup_player_id(names, player)
 
 
 # ---------------------------------------------------------------- reports

@@ -20,3 +20,12 @@ def test_first_row_per_id(spark, data_dir):
             first[r["gsis_id"]] = r
     got = {r["gsis_id"]: tuple(r) for r in player_directory(summary).collect()}
     assert got == {k: tuple(v) for k, v in first.items()}
+
+
+def test_lookup_follows_the_picker(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    first = jobs.picker_names(spark, base).orderBy("choice_no").first()["player"]
+    directory = player_directory(jobs.summary(spark, base))
+    want = sorted((r["gsis_id"] or "") for r in directory.where(directory.player == first).collect())
+    assert sorted((r["gsis_id"] or "") for r in jobs.player_id_lookup(spark, base).collect()) == want
+    assert jobs.player_id_lookup(spark, base, "Nobody At All").count() == 0

@@ -3,16 +3,43 @@ operator and returns one row per document or vector."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import decontamination, quality, simhash
+from oddsboard.llm import decontamination, languages, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A public vocabulary file from ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicts every document's language; learns from the language labels of four of five folds."""
+    docs = table(spark, base, "documents")
+    pieces = languages.vocabulary_pieces(vocabulary("piece_bpe_32k.model"))
+    model = languages.fit_languages(docs.where(quality.fold("doc_id", 5) != 0), pieces)
+    return languages.identify(docs, model).select("doc_id", (quality.fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Finds personal data in every document: counts per kind and the list of spans."""
+    found = personal_data.find_personal_data(table(spark, base, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    amount = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    basic = F.filter("spans", lambda s: s.kind.isin(personal_data.KINDS[:4]))
+    return found.select(
+        "doc_id", *map(amount, personal_data.KINDS[:4]),
+        F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Scores every document; learns from the labels of two of three folds."""
     docs = table(spark, base, "documents").select("doc_id", "text")

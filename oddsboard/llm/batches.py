@@ -24,7 +24,7 @@ def worker_cache(name: str) -> dict:
 
 class BoundedCache:
     """Results per word in two generations: when the young one is full it becomes the old one,
-    so memory stays bounded and words in use survive."""
+    so memory stays bounded and words in use survive. Long words are computed anew each time."""
 
     def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
         self.compute, self.limit = compute, limit
@@ -40,7 +40,8 @@ class BoundedCache:
             results = self.compute([words[i] for i in missing])
             for i, v in zip(missing, results, strict=True):
                 found[i] = v
-                young[words[i]] = v
+                if len(words[i]) <= 64:
+                    young[words[i]] = v
             if len(young) > self.limit:
                 self.young, self.old = {}, young
         return found

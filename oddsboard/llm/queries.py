@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import decontamination, languages, personal_data, quality, simhash
+from oddsboard.llm import decontamination, languages, personal_data, quality, simhash, token_counts, token_store
+from oddsboard.session import fresh_location
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -29,6 +30,20 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return languages.identify(docs, model).select("doc_id", (quality.fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
+def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the token ids of all documents to a new store and reports what is read back from it."""
+    path = fresh_location(spark, "token-store")
+    token_store.write_store(table(spark, base, "documents"), path, vocabulary("word_bpe_49k.json").decode(), end_id=1)
+    return token_store.read_store(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts every document's tokens and marks those above a context of 1024."""
+    found = token_counts.count_tokens(table(spark, base, "documents"), vocabulary("byte_bpe_50k.json").decode())
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Finds personal data in every document: counts per kind and the list of spans."""
     found = personal_data.find_personal_data(table(spark, base, "documents"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import decontamination, languages, personal_data, quality, simhash, token_counts, token_store
+from oddsboard.llm import decontamination, languages, lines, personal_data, quality, simhash, token_counts, token_store
 from oddsboard.session import fresh_location
 
 
@@ -63,6 +63,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", (quality.fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that occur, or nearly occur, earlier in the corpus."""
+    return lines.drop_repeated_lines(table(spark, base, "documents").select("doc_id", "text"), counts=True)
+
+
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
     found = simhash.near_duplicates(table(spark, base, "documents"), shingle=3, bits=3)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import decontamination, languages, lines, personal_data, quality, simhash, token_counts, token_store
+from oddsboard.llm import decontamination, embeddings, languages, lines, personal_data, quality, simhash, token_counts, token_store
 from oddsboard.session import fresh_location
 
 
@@ -79,3 +79,9 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     found = decontamination.find_passages(table(spark, base, "documents"), table(spark, base, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups embeddings of one label by cosine 0.98 and marks the one to keep of each group."""
+    found = embeddings.near_vectors(table(spark, base, "embeddings"), threshold=0.98)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))

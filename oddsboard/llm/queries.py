@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import decontamination, embeddings, languages, lines, personal_data, quality, simhash, token_counts, token_store
+from oddsboard.llm import byte_pairs, decontamination, embeddings, languages, lines, personal_data, quality, simhash, token_counts, token_store
 from oddsboard.session import fresh_location
 
 
@@ -85,3 +85,14 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Groups embeddings of one label by cosine 0.98 and marks the one to keep of each group."""
     found = embeddings.near_vectors(table(spark, base, "embeddings"), threshold=0.98)
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Encodes every document with byte-pair ranks, decodes the ids and gives digests of both."""
+    return round_trip(table(spark, base, "documents"))
+
+
+def round_trip(docs: DataFrame) -> DataFrame:
+    """Digests of the ids and of the decoded bytes of ``docs`` under the multilingual vocabulary."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.digests(byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks))

@@ -29,37 +29,46 @@ def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         "id", "n", "line", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def _remainder(span: Column) -> Column:
-    """Hash of a line without the deleted ``span`` of a layout of ``size`` characters. A line one
-    character shorter than its layout lacks the character that the edit would insert there."""
-    left = F.substring("line", F.lit(1), span.begin)
-    right = F.substring("line", F.length("line") - span["size"] + span.stop + 1, span["size"])
-    return F.xxhash64(span["size"], span.begin, span.stop, left, right)
-
-
-def _spans(size: Column, begin: Column, stop: Column, parts: int) -> Column:
-    """The stretch from ``begin`` to ``stop`` in up to ``parts`` spans of about equal length."""
-    width = stop - begin
-    n = F.least(F.lit(parts), width)
+def _remainder(size: Column, begin: Column, stop: Column) -> Column:
+    """Hash of a line without the characters from ``begin`` to ``stop`` of a layout of ``size``
+    characters. A line one character shorter than its layout lacks the one an edit would insert there."""
+    left = F.substring("line", F.lit(1), begin)
+    right = F.substring("line", F.length("line") - size + stop + 1, size)
+    return F.xxhash64(size, begin, stop, left, right)
+
+
+def _halves() -> list[tuple[Column, Column, Column]]:
+    """The two halves of a line in the layout of its own size and in that of one character more."""
+    sizes = [F.length("line"), F.length("line") + 1]
+    return [(size, begin, stop) for size in sizes for half in [F.shiftright(size, 1)]
+            for begin, stop in ((F.lit(0), half), (half, size))]
+
+
+def _parts() -> Column:
+    """The deleted stretch ``span`` in up to ``PARTS`` spans of about equal length."""
+    size, begin, width = F.col("span.size"), F.col("span.begin"), F.col("span.stop") - F.col("span.begin")
+    n = F.least(F.lit(PARTS), width)
     edge = lambda i: (begin + F.floor(i * width / n)).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(size.cast("int").alias("size"), edge(i).alias("begin"), edge(i + 1).alias("stop")))
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: _keyed(size, edge(i), edge(i + 1)))
+
+
+def _keyed(size: Column, begin: Column, stop: Column) -> Column:
+    return F.struct(_remainder(size, begin, stop).alias("key"), F.struct(size.alias("size"), begin.alias("begin"), stop.alias("stop")).alias("span"))
 
 
-def _shared(keyed: DataFrame) -> DataFrame:
-    """Keys that two different lines have."""
-    keys = keyed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
-    return _small(cut_lineage(keys, "shared-remainders"))
+def _shared(keys: DataFrame) -> DataFrame:
+    """Keys (rows ``key, h1``) that two different lines have."""
+    held = keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
+    return _small(cut_lineage(held, "shared-remainders"))
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``id, n`` of the first occurrence of each line that has an earlier line one edit away."""
-    own, longer = F.length("line"), F.length("line") + 1
-    spans = F.concat(_spans(own, F.lit(0), own, 2), _spans(longer, F.lit(0), longer, 2))
-    keyed = lines.select("*", F.explode(spans).alias("span")).withColumn("key", _remainder(F.col("span")))
+    shared = _shared(lines.select("h1", F.explode(F.array(*[_remainder(*half) for half in _halves()])).alias("key")))
+    keyed = lines.select("*", F.inline(F.array(*[_keyed(*half) for half in _halves()])))
     found = None
     while True:
-        first = keyed.join(_shared(keyed.select("key", "h1")), "key").groupBy("h1", "h2", "span", "key").agg(
-            F.min(F.struct("id", "n", "line")).alias("at"))
+        first = keyed.join(shared, "key").groupBy("h1", "h2", "span", "key").agg(F.min(F.struct("id", "n", "line")).alias("at"))
         held = cut_lineage(first.select("h1", "h2", "span", "key", "at.*"), "near-lines")
         single = held.where("span.stop - span.begin = 1")
         earliest = single.groupBy("key").agg(F.min(F.struct("id", "n", "line")).alias("first"))
@@ -69,9 +78,8 @@ def near_repeats(lines: DataFrame) -> DataFrame:
         open_ = held.where("span.stop - span.begin > 1")
         if open_.isEmpty():
             return found.distinct()
-        span = F.col("span")
-        keyed = open_.select("h1", "h2", "id", "n", "line", F.explode(_spans(span["size"], span.begin, span.stop, PARTS)).alias("span")).withColumn(
-            "key", _remainder(F.col("span")))
+        keyed = open_.select("h1", "h2", "id", "n", "line", F.inline(_parts()))
+        shared = _shared(keyed.select("h1", "key"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -94,14 +102,14 @@ def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_colu
     nothing is left becomes empty; null texts stay null, and rows without an id stay whole. Rows
     that repeat an id count as one document. With ``counts`` the columns ``n_lines`` and
     ``n_removed`` follow those of ``docs``, which then must not have them."""
-    text, gone = F.col(f"d.`{text_column}`"), F.coalesce("r.gone", F.array().cast("array<int>"))
     found = repeated_lines(docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")), min_chars)
-    joined = docs.alias("d").join(found.alias("r"), F.col(f"d.`{id_column}`") == F.col("r.id"), "left")
-    lines = F.split(text, "\n")
-    edges = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))
-    between = F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: F.slice(lines, F.get(edges, i) + 2, F.get(edges, i + 1) - F.get(edges, i) - 1))
-    kept = F.when(F.size(gone) == 0, text).otherwise(F.array_join(F.flatten(between), "\n"))
-    columns = [kept.alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns]
+    others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column]).alias("others")]
+    cut = docs.select(F.col(f"`{id_column}`").alias("id"), F.split(F.col(f"`{text_column}`"), "\n").alias("lines"), *others)
+    joined = cut.join(found, "id", "left").select("lines", "others", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"))
+    edge = lambda i: F.when(i == 0, -1).when(i > F.size("gone"), F.size("lines")).otherwise(F.get("gone", i - 1))
+    between = F.transform(F.sequence(F.lit(0), F.size("gone")), lambda i: F.slice("lines", edge(i) + 2, edge(i + 1) - edge(i) - 1))
+    kept = F.array_join(F.when(F.size("gone") == 0, F.col("lines")).otherwise(F.flatten(between)), "\n")
+    columns = [kept.alias(c) if c == text_column else F.col(f"others.`{c}`") for c in docs.columns]
     if counts:
-        columns += [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed")]
+        columns += [F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_removed")]
     return joined.select(*columns)

@@ -8,6 +8,7 @@ in order. Word lists and positions travel as packed rows, far smaller than one r
 from __future__ import annotations
 
 import base64
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from oddsboard.llm.batches import slices, worker_cache
 from oddsboard.llm.pretokens import byte_level_pieces
-from oddsboard.session import cut_lineage
+from oddsboard.session import fresh_location
 
 #: Split pattern of the vocabularies: contractions, words, numbers and signs with a blank before them, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROW = "block long, bucket int, ids array<long>, offsets array<int>, data binary"
+#: Bytes of text whose words form one block; a longer text is a block of its own.
+BLOCK_BYTES = 8 << 20
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -42,30 +45,36 @@ def _encoder(rank_file: bytes):
 
 
 def _pack(sizes: np.ndarray, data: bytes) -> bytes:
-    """Items of ``sizes`` in one compressed string."""
-    return zstandard.compress(np.int32(len(sizes)).tobytes() + sizes.astype("<i4").tobytes() + data, 3)
+    """Small numbers and bytes in one compressed string; equal bytes of the numbers lie together."""
+    planes = sizes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(np.int32(len(sizes)).tobytes() + planes + data, 3)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     raw = zstandard.decompress(packed)
     n = int(np.frombuffer(raw, "<i4", 1)[0])
-    return np.frombuffer(raw, "<i4", n, 4), raw[4 + 4 * n:]
+    planes = np.frombuffer(raw, np.uint8, 4 * n, 4).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1), raw[4 + 4 * n:]
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` (as long) and ``ids`` (little-endian unsigned 32-bit integers) of every row. Null and
-    empty texts have no ids; repeated rows are encoded each."""
+    """``doc_id`` (as long) and ``ids`` (array of int) of every row. Null and empty texts have no ids;
+    repeated rows are encoded each.
+
+    The blocks are written as a table bucketed by block, so the positions, its larger part, stay
+    where they are while the ids come to them."""
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k = 0
-        for part in slices(batches, 2):
+        for part in slices(batches, 2, BLOCK_BYTES):
             starts, codes, words = byte_level_pieces(part.column(2))
             raw = [w.encode() for w in words]
             bucket = np.array([zlib.crc32(w) % n_buckets for w in raw], dtype=np.int64)
-            order = np.argsort(bucket, kind="stable")
-            code = np.empty(len(order), dtype="<i4")
-            code[order] = np.arange(len(order))
+            order = np.lexsort((-np.bincount(codes, minlength=len(raw)), bucket))
+            place = np.arange(len(order)) - np.searchsorted(bucket[order], bucket[order])
+            code = np.empty(len(order), dtype=np.int64)  # frequent words of every bucket get small codes
+            code[order] = place * n_buckets + bucket[order]
             block = (part.column(0)[0].as_py() << 32) + k
             k += 1
             rows = [{"block": block, "bucket": -1, "ids": part.column(1).to_pylist(), "offsets": starts.tolist(), "data": _pack(code[codes], b"")}]
@@ -90,25 +99,34 @@ def encode_documents(docs: DataFrame, rank_file: bytes, *, id_column: str = "doc
                         ids = known[word] = np.array(encoder(word.decode()), dtype="<u4").tobytes()
                     out.append(ids)
                 rows.append({**row, "data": _pack(np.array([len(i) // 4 for i in out]), b"".join(out))})
-            yield _rows(rows)
-
-    def assemble(part: pa.Table) -> pa.Table:
-        rows = sorted(part.to_pylist(), key=lambda r: r["bucket"])
-        place, lists = rows[0], [_unpack(r["data"]) for r in rows[1:]]
-        codes, _ = _unpack(place["data"])
-        sizes = np.concatenate([np.zeros(0, np.int32), *(s for s, _ in lists)]).astype(np.int64)
-        ids = np.frombuffer(b"".join(d for _, d in lists), "<u4")
-        begins = np.cumsum(sizes) - sizes
-        count = sizes[codes]
-        stops = np.cumsum(count)
-        flat = ids[np.repeat(begins[codes] - stops + count, count) + np.arange(count.sum())]
-        edges = np.r_[0, stops][np.array(place["offsets"])]
-        return pa.table({"doc_id": pa.array(place["ids"], pa.int64()), "ids": pa.array([flat[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary())})
+            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+
+    def assemble(places: pa.Table, lists: pa.Table) -> pa.Table:
+        codes, _ = _unpack(places.column("data")[0].as_py())
+        first, size, ids, n = np.zeros(n_buckets, np.int64), [], [], 0
+        for bucket, data in zip(lists.column("bucket").to_pylist(), lists.column("data").to_pylist(), strict=True):
+            sizes, own = _unpack(data)
+            first[bucket] = n
+            n += len(sizes)
+            size.append(sizes)
+            ids.append(own)
+        size, flat = np.concatenate([np.zeros(0, np.int32), *size]).astype(np.int64), np.frombuffer(b"".join(ids), "<i4")
+        begin = np.cumsum(size) - size
+        word = first[codes % n_buckets] + codes // n_buckets
+        count = size[word]
+        stop = np.cumsum(count)
+        tokens = flat[np.repeat(begin[word] - stop + count, count) + np.arange(count.sum())]
+        edges = np.r_[0, stop][np.array(places.column("offsets")[0].as_py())]
+        return pa.table({"doc_id": pa.array(places.column("ids")[0].as_py(), pa.int64()),
+                         "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens, pa.int32()))})
 
     texts = docs.select(F.spark_partition_id().alias("part"), F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    pieces = cut_lineage(texts.mapInArrow(cut, _ROW), "word-lists")
-    encoded = pieces.where("bucket >= 0").repartition(n_buckets, "bucket").mapInArrow(encode, _ROW)
-    return pieces.where("bucket < 0").union(encoded).groupBy("block").applyInArrow(assemble, "doc_id long, ids binary")
+    spark, name = docs.sparkSession, f"word_lists_{uuid.uuid4().hex}"
+    texts.mapInArrow(cut, _ROW).write.bucketBy(n_buckets, "block").option("path", fresh_location(spark, "word-lists")).saveAsTable(name)
+    pieces = spark.table(name)
+    encoded = pieces.where("bucket >= 0").select("block", "bucket", "data").repartition(n_buckets, "bucket").mapInArrow(
+        encode, "block long, bucket int, data binary")
+    return pieces.where("bucket < 0").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def _rows(rows: list[dict]) -> pa.RecordBatch:
@@ -122,24 +140,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {i: t for t, i in read_ranks(rank_file).items()}
         for batch in batches:
-            data = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column(1).to_pylist()]
+            data = [b"".join(map(tokens.__getitem__, ids)) for ids in (row.as_py() for row in batch.column(1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, data binary")
-
-
-def digests(decoded: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens`` and SHA-256 digests of the ids as comma-joined decimals and of the decoded bytes."""
-    import hashlib
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, str] = {}
-        for batch in batches:
-            ids = [np.frombuffer(i, "<u4").tolist() for i in batch.column(1).to_pylist()]
-            names.update((i, str(i)) for own in ids for i in set(own) - names.keys())
-            marks = [hashlib.sha256(",".join(map(names.__getitem__, own)).encode()).hexdigest() for own in ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(marks, pa.string()),
-                                              pa.array([hashlib.sha256(d).hexdigest() for d in batch.column(2).to_pylist()], pa.string())],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")

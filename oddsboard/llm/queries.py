@@ -95,4 +95,6 @@ def encoded_and_decoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def round_trip(docs: DataFrame) -> DataFrame:
     """Digests of the ids and of the decoded bytes of ``docs`` under the multilingual vocabulary."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    return byte_pairs.digests(byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks))
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 6 << 20
 
 
 def worker_cache(name: str) -> dict:
@@ -26,7 +26,7 @@ class BoundedCache:
     """Results per word in two generations: when the young one is full it becomes the old one,
     so memory stays bounded and words in use survive. Long words are computed anew each time."""
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 150_000):
         self.compute, self.limit = compute, limit
         self.young: dict = {}
         self.old: dict = {}
@@ -60,6 +60,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, limit: int = SLICE_BYTE
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()  # the worker lives on
 
 
 def filled(column: pa.Array) -> pa.Array:

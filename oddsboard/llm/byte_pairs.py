@@ -112,13 +112,18 @@ def encode_documents(docs: DataFrame, rank_file: bytes, *, id_column: str = "doc
             ids.append(own)
         size, flat = np.concatenate([np.zeros(0, np.int32), *size]).astype(np.int64), np.frombuffer(b"".join(ids), "<i4")
         begin = np.cumsum(size) - size
-        word = first[codes % n_buckets] + codes // n_buckets
-        count = size[word]
-        stop = np.cumsum(count)
-        tokens = flat[np.repeat(begin[word] - stop + count, count) + np.arange(count.sum())]
-        edges = np.r_[0, stop][np.array(places.column("offsets")[0].as_py())]
-        return pa.table({"doc_id": pa.array(places.column("ids")[0].as_py(), pa.int64()),
-                         "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens, pa.int32()))})
+        starts = places.column("offsets")[0].values.to_numpy()
+        tokens, edges = [], [0]
+        for at in range(0, len(starts) - 1, 256):  # a few documents at a time keep the index arrays small
+            bounds = starts[at:at + 257]
+            own = codes[bounds[0]:bounds[-1]]
+            word = first[own % n_buckets] + own // n_buckets
+            count = size[word]
+            stop = np.cumsum(count)
+            tokens.append(flat[np.repeat(begin[word] - stop + count, count) + np.arange(count.sum())])
+            edges += (edges[-1] + np.r_[0, stop][bounds[1:] - bounds[0]]).tolist()
+        return pa.table({"doc_id": places.column("ids")[0].values,
+                         "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(tokens), pa.int32()))})
 
     texts = docs.select(F.spark_partition_id().alias("part"), F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     spark, name = docs.sparkSession, f"word_lists_{uuid.uuid4().hex}"
@@ -140,7 +145,9 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {i: t for t, i in read_ranks(rank_file).items()}
         for batch in batches:
-            data = [b"".join(map(tokens.__getitem__, ids)) for ids in (row.as_py() for row in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                data = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")

@@ -55,18 +55,19 @@ def _chunks(text: str) -> list[str]:
     return _CHUNK.findall(text)
 
 
+_MARK = r"[!-/:-@\[-`{-~]"
 #: Anything but Latin text in composed form, in which lower-casing and normalising act on single
-#: characters. Texts with the end of a special token's string are set apart as well.
-_NOT_LATIN = r"[^\t\n\r -~\x{A0}-\x{12F}\x{131}-\x{17F}]"
-_TOKEN = r"('s|'t|'re|'ve|'m|'ll|'d|\pN|[^\s\x{A0}\pL\pN]+)"
+#: characters; also ends of special tokens, and signs next to an apostrophe, which may begin a contraction.
+_SPECIAL_CASE = rf"[^\t\n\r -~\x{{A0}}-\x{{12F}}\x{{131}}-\x{{17F}}]|\|>|'{_MARK}|{_MARK}'"
+_MARKS = r"([!-&(-/:-@\[-`{-~]+)"
 
 
 def word_level_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Offsets, codes and distinct pieces for encoders that lower-case and drop white space."""
     texts = filled(texts)
-    foreign = pc.match_substring_regex(texts, _NOT_LATIN + r"|\|>").to_numpy(zero_copy_only=False)
+    foreign = pc.match_substring_regex(texts, _SPECIAL_CASE).to_numpy(zero_copy_only=False)
     plain, other = np.flatnonzero(~foreign), np.flatnonzero(foreign)
-    even = pc.replace_substring_regex(pc.utf8_lower(texts.take(pa.array(plain))), _TOKEN, r" \1 ")
+    even = pc.replace_substring_regex(pc.utf8_lower(texts.take(pa.array(plain))), _MARKS, r" \1 ")
     cut = [[t] if re.search("[\x1c-\x1f]", t) else t.split() for t in texts.take(pa.array(other)).to_pylist()]
     starts, codes, distinct = coded(_arranged([pc.utf8_split_whitespace(even), pa.array(cut, pa.list_(pa.string()))], [plain, other]))
     return starts, codes, distinct.to_pylist()

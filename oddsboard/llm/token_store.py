@@ -40,7 +40,25 @@ def _word_ids(tokenizer_json: str) -> BoundedCache:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        held[key] = BoundedCache(lambda words: [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)  # tokens that end a word
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+        def encode(words: list[str]) -> list[bytes]:
+            out = [b""] * len(words)
+            plain = [i for i, w in enumerate(words) if w.isalpha()]
+            if plain:  # each is one word, so one call can encode them all
+                ids = np.array(tokenizer.encode(" ".join([words[i] for i in plain]), add_special_tokens=False).ids, dtype="<u4")
+                ends = (np.flatnonzero(last[ids]) + 1).tolist()
+                if len(ends) == len(plain):
+                    data = ids.tobytes()
+                    for i, a, b in zip(plain, [0, *ends], ends, strict=False):
+                        out[i] = data[4 * a:4 * b]
+            rest = [i for i, ids in enumerate(out) if not ids]
+            for i, e in zip(rest, tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
+                out[i] = np.array(e.ids, dtype="<u4").tobytes()
+            return out
+
+        held[key] = BoundedCache(encode, 250_000)
     return held[key]
 
 

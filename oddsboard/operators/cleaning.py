@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsboard.functions.text import is_plain_decimal, nth_token, read_decimal, stat_name
-from oddsboard.presets import MAX_INLINE_ROWS, SITE_STAT_ORDER
+from oddsboard.presets import SITE_STAT_ORDER
+from oddsboard.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -32,34 +33,19 @@ def refused_runs(df: DataFrame, bad: Column, reason: str) -> DataFrame:
 
 
 def small_table(df: DataFrame) -> DataFrame:
-    """Evaluate a small result (such as a set of refused runs) once and keep it as a local
-    relation, so the several plans that filter by it do not each recompute it. A result beyond
-    the inline limit is checkpointed to the shared folder instead."""
-    rows = df.limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
-        from oddsboard.session import cut_lineage
-        return cut_lineage(df)
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    if "run_id" in df.columns:
-        # The run ids are already in hand: drop_runs uses them without another job.
-        local._run_ids = sorted({r["run_id"] for r in rows})
-    return local
+    """Evaluate a result that several plans use, such as a set of refused runs, once: it is
+    written to the shared folder and read back."""
+    return cut_lineage(df, "shared-result")
 
 
 def drop_runs(df: DataFrame, runs: DataFrame, label: str = "") -> DataFrame:
-    """Remove every row of the runs listed in ``runs``.
-
-    The refused runs are few (one per bad capture), so their ids are fetched and applied as
-    a literal filter that reaches the scan. A list beyond the inline limit falls back to a
-    shuffled anti join, so nothing unbounded is pulled to the driver."""
-    ids = getattr(runs, "_run_ids", None)
-    if ids is None:
-        ids = [r[0] for r in runs.select("run_id").distinct().limit(MAX_INLINE_ROWS + 1).collect()]
-    if len(ids) > MAX_INLINE_ROWS:
-        return df.join(runs.select("run_id").distinct(), "run_id", "left_anti")
-    if ids and label:
-        log.warning("refused %s runs: %s", label, sorted(ids))
-    return df.where(~F.col("run_id").isin(ids)) if ids else df
+    """Remove every row of the runs listed in ``runs``; with a ``label``, each run is reported."""
+    ids = runs.select("run_id").distinct()
+    if label:
+        refused = sorted(r[0] for r in ids.toLocalIterator())
+        if refused:
+            log.warning("refused %s runs: %s", label, refused)
+    return df.join(ids, "run_id", "left_anti").select(*df.columns)
 
 
 def line_value_token(lines: DataFrame) -> DataFrame:

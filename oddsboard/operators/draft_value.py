@@ -22,18 +22,20 @@ def best_projection(vegas: str = "vegas_projections_l1", site: str = "espn_proje
 def replacement_levels(board: DataFrame, levels: Mapping[str, int], value: str = "score") -> DataFrame:
     """Per run and position, the score of the player ranked ``levels[position] + 1`` (the
     first one outside the starters), or the lowest score when the position has fewer players.
+    A player listed more than once in a run counts once, with the best score.
 
     Ranks are taken over counts per distinct score, so each position is reduced to its
     distinct values before any window."""
     wanted = F.create_map(*[x for p, k in sorted(levels.items()) for x in (F.lit(p), F.lit(k))])
     counts = (board.where(F.col(value).isNotNull() & F.col("position").isNotNull())
+              .groupBy("run_id", "position", "player", "team").agg(F.max(value).alias(value))
               .groupBy("run_id", "position", value).agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy("run_id", "position").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("run_id", "position", value, (F.sum("_c").over(w) - F.col("_c") + 1).alias("_rank"),
+    ranked = counts.select("run_id", "position", value, F.sum("_c").over(w).alias("_so_far"),
                            F.element_at(wanted, F.col("position")).alias("_k"))
-    # The replacement is the best score whose rank lies beyond the starters; without one, the lowest.
-    beyond = ranked.where(F.col("_rank") > F.col("_k"))
+    # The replacement has the first score at which more players are counted than start; without one, the lowest.
+    beyond = ranked.where(F.col("_so_far") > F.col("_k"))
     return (ranked.groupBy("run_id", "position").agg(F.min(value).alias("_lowest"))
             .join(beyond.groupBy("run_id", "position").agg(F.max(value).alias("_next")), ["run_id", "position"], "left")
             .select("run_id", "position", F.coalesce("_next", "_lowest").alias("replacement_score")))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsboard.presets import LEAGUE_WEIGHTS, MAX_INLINE_ROWS, STATS
+from oddsboard.presets import LEAGUE_WEIGHTS, STATS
 
 
 def score_expr(weights: Mapping[str, float], column_of=lambda s: s) -> Column:
@@ -33,10 +33,8 @@ def league_weights(rules: DataFrame) -> dict[str, dict[str, float]]:
     """The league rules table as ``{league_id: {stat: weight}}``.
 
     The rules are configuration of fixed size (a few leagues times eight stats); they are
-    fetched once, behind a size check, and compiled into the plan as literals."""
-    rows = rules.select("league_id", "stat", "weight").distinct().limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError(f"league rules exceed {MAX_INLINE_ROWS} rows; they are configuration, not data")
+    fetched once and compiled into the plan as literals."""
+    rows = rules.select("league_id", "stat", "weight").distinct().collect()
     leagues: dict[str, dict[str, float]] = {}
     for r in rows:
         leagues.setdefault(r["league_id"], {})

@@ -117,6 +117,13 @@ def build_summary(adp: DataFrame, projections: DataFrame, roster: DataFrame) ->
     return enrich_with_roster(join_adp_projections(adp, projections), roster)
 
 
+def first_adp_rows(adp: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ADP history rows that come first, by date, run and index, for some roster id or for none."""
+    known = enrich_with_roster(adp.withColumn("player", strip_periods(F.col("player"))), roster)
+    first = known.groupBy("gsis_id").agg(F.min(F.struct("date", "run_id", "index")).alias("f")).select("f.*").distinct()
+    return adp.join(first, ["date", "run_id", "index"], "left_semi").select(*adp.columns)
+
+
 def player_directory(summary: DataFrame) -> DataFrame:
     """The first summary row per ``gsis_id`` (all rows without an id collapse to one), first in
     order of date, run_id, index, then the other columns ascending with NULLs first.

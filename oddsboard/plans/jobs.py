@@ -30,6 +30,7 @@ from oddsboard.operators.scoring import score_leagues as builtin_scores
 from oddsboard.operators.scoring import score_one_league
 from oddsboard.plans import histories as H
 from oddsboard.presets import ADP_BOARD_COLUMNS, BLEND_STAT_ORDER, PROJECTION_BOARD_COLUMNS
+from oddsboard.session import fresh_location
 from oddsboard.sources.tables import read_table, scan_capture_pages, scan_roster
 
 
@@ -91,6 +92,19 @@ def projection_history(spark: SparkSession, base: str) -> DataFrame:
     return H.build_projection_history(_read(spark, base, "book_lines"), _read(spark, base, "projection_rows")).rows
 
 
+def written_adp_history(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Builds the ADP history and appends it, partitioned by date, to the table at ``location`` (a new
+    shared folder when omitted); returns the rows written."""
+    from oddsboard.sources.history import append_snapshot
+    return append_snapshot(adp_history(spark, base), location or fresh_location(spark, "histories"), "nfl_adp")
+
+
+def written_projection_history(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Builds the projection history and appends it like :func:`written_adp_history`."""
+    from oddsboard.sources.history import append_snapshot
+    return append_snapshot(projection_history(spark, base), location or fresh_location(spark, "histories"), "nfl_projections")
+
+
 def summary(spark: SparkSession, base: str) -> DataFrame:
     return H.build_summary(adp_history(spark, base), projection_history(spark, base), scan_roster(spark, base))
 
@@ -106,7 +120,11 @@ def adp_roster_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def directory(spark: SparkSession, base: str) -> DataFrame:
-    return H.player_directory(summary(spark, base))
+    """The first summary row per roster id. The summary is built only for the ADP rows that come
+    first for some id, as a match with the roster does not depend on the projections."""
+    adp, roster = adp_history(spark, base), scan_roster(spark, base)
+    first = H.first_adp_rows(adp, roster)
+    return H.player_directory(H.build_summary(first, projection_history(spark, base), roster))
 
 
 def roster_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -458,14 +476,12 @@ def refused_capture_runs(spark: SparkSession, base: str) -> DataFrame:
 def refreshed_adp(spark: SparkSession, base: str, history_location: str | None = None) -> DataFrame:
     """ADP snapshots refreshed from the captured pages and appended to a history."""
     from oddsboard.plans.refresh import refresh_adp
-    from oddsboard.session import fresh_location
     return refresh_adp(spark, base, history_location or fresh_location(spark, "histories"))
 
 
 def refreshed_projections(spark: SparkSession, base: str, history_location: str | None = None) -> DataFrame:
     """Projection snapshots refreshed from the captured pages and appended to a history."""
     from oddsboard.plans.refresh import refresh_projections
-    from oddsboard.session import fresh_location
     return refresh_projections(spark, base, history_location or fresh_location(spark, "histories"))
 
 
@@ -476,7 +492,6 @@ def _built(spark: SparkSession, base: str):
 def appended_snapshots(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Append both built histories to ``location`` (a fresh shared folder when omitted);
     one row per history and run with the rows written."""
-    from oddsboard.session import fresh_location
     from oddsboard.sources.history import append_snapshot, rows_per_run
     location = location or fresh_location(spark, "histories")
     out = None
@@ -488,7 +503,6 @@ def appended_snapshots(spark: SparkSession, base: str, location: str | None = No
 
 def replaced_snapshot_dates(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Write both histories replacing the dates present; rows stored per history and date."""
-    from oddsboard.session import fresh_location
     from oddsboard.sources.history import read_history, replace_snapshot_dates, rows_per_date
     location = location or fresh_location(spark, "histories")
     out = None
@@ -501,7 +515,6 @@ def replaced_snapshot_dates(spark: SparkSession, base: str, location: str | None
 
 def merged_snapshot_runs(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Upsert both histories by run; rows stored per history and run afterwards."""
-    from oddsboard.session import fresh_location
     from oddsboard.sources.history import merge_snapshot_runs, read_history, rows_per_run
     location = location or fresh_location(spark, "histories")
     out = None
@@ -513,16 +526,13 @@ def merged_snapshot_runs(spark: SparkSession, base: str, location: str | None =
 
 
 def resumed_adp_history(spark: SparkSession, base: str, location: str | None = None,
-                        batch_rows: int | None = None) -> DataFrame:
+                        batch_rows: int = 50_000) -> DataFrame:
     """Load the ADP history incrementally in landing order, stopping after every two slices and
     resuming from the recorded progress, then return the stored history."""
-    from oddsboard.session import fresh_location
     from oddsboard.sources.history import read_history
     from oddsboard.streaming.resume import load_adp_increments
     adp_rows = _read(spark, base, "adp_rows")
     location = location or fresh_location(spark, "resume")
-    if batch_rows is None:
-        batch_rows = max(1000, adp_rows.count() // 4 + 1)
     while not load_adp_increments(adp_rows, location, batch_rows, max_slices=2):
         pass
     return read_history(spark, location, "nfl_adp")
@@ -558,6 +568,7 @@ def blend_coverage(spark: SparkSession, base: str) -> DataFrame:
                     F.max("date").alias("date"), F.count(F.lit(1)).alias("matched_rows"),
                     F.count(F.when(F.col("s.line") != 0, 1)).alias("line_used"),
                     F.count(F.when(F.col("s.line") == 0, 1)).alias("fell_back")))
-    totals = proj.groupBy("run_id").agg(F.count(F.lit(1)).alias("projection_rows"))
-    return per_stat.join(totals, "run_id", "inner").select(
-        "run_id", "date", "stat", "projection_rows", "matched_rows", "line_used", "fell_back")
+    totals = proj.groupBy("run_id").agg(F.max("date").alias("date"), F.count(F.lit(1)).alias("projection_rows"))
+    every = totals.select("*", F.explode(F.array(*map(F.lit, BLEND_STAT_ORDER))).alias("stat"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("matched_rows", "line_used", "fell_back")]
+    return every.join(per_stat.drop("date"), ["run_id", "stat"], "left").select("run_id", "date", "stat", "projection_rows", *counts)

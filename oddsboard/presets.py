@@ -23,7 +23,7 @@ LEAGUE_WEIGHTS = {
 }
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Page selectors, as (tag, class, title). A one-word class matches any class token of an
 # element; a class of several words must equal the element's whole class attribute.
@@ -56,6 +56,3 @@ ADP_BOARD_COLUMNS = ("player", "team", "position", "adp")
 # History table names.
 PROJECTION_HISTORY = "nfl_projections"
 ADP_HISTORY = "nfl_adp"
-
-# Largest configuration or key set that is pulled to the driver and inlined into a plan.
-MAX_INLINE_ROWS = 10_000

@@ -15,10 +15,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        # A local session has one machine, so a local folder is shared by all its executors.
-        import tempfile
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        path = spark.sparkContext.getCheckpointDir()
+        # One machine: its warehouse is shared by all that runs there.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_working"
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder all executors share")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,7 +1,7 @@
 """Incremental, restartable loading of the ADP history in landing order (without a stream).
 
 Each call takes the rows that landed after the last recorded mark, in slices of about
-``batch_rows`` rows cut at ``loaded_at`` values (ties stay in one slice), and handles each
+``batch_rows`` rows cut at full hours of ``loaded_at``, and handles each
 slice like a stream micro-batch: land the raw rows, rebuild the touched runs, merge them
 into the history by run. After a slice is merged its mark is appended to the progress
 table; a stop between the merge and the mark only repeats an idempotent slice.
@@ -9,6 +9,8 @@ table; a stop between the merge and the mark only repeats an idempotent slice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,18 @@ def _progress(spark: SparkSession, location: str) -> tuple[int, object]:
     return (last[0] or 0), last[1]
 
 
-def load_adp_increments(adp_rows: DataFrame, location: str, batch_rows: int = 5000,
+def _slice_end(pending: DataFrame, batch_rows: int) -> dt.datetime | None:
+    """The last instant of the hour in which ``batch_rows`` rows have landed, from counts per hour."""
+    hours = pending.groupBy(F.date_trunc("hour", F.col("loaded_at").cast("timestamp_ntz")).cast("timestamp_ntz").alias("hour")).count().orderBy("hour")
+    total, last = 0, None
+    for r in hours.collect():
+        total, last = total + r["count"], r["hour"] + dt.timedelta(hours=1, microseconds=-1)
+        if total >= batch_rows:
+            break
+    return last
+
+
+def load_adp_increments(adp_rows: DataFrame, location: str, batch_rows: int = 50_000,
                         max_slices: int | None = None) -> bool:
     """Advance the ADP history at ``location`` by up to ``max_slices`` slices; True when every
     row has been loaded."""
@@ -37,7 +50,7 @@ def load_adp_increments(adp_rows: DataFrame, location: str, batch_rows: int = 50
     while max_slices is None or done_slices < max_slices:
         slice_no, mark = _progress(spark, location)
         pending = adp_rows if mark is None else adp_rows.where(F.col("loaded_at") > F.lit(mark))
-        head = pending.select("loaded_at").orderBy("loaded_at").limit(batch_rows).agg(F.max("loaded_at")).first()[0]
+        head = _slice_end(pending, batch_rows)
         if head is None:
             return True
         handle(pending.where(F.col("loaded_at") <= F.lit(head)), slice_no + 1)

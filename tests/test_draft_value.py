@@ -14,8 +14,7 @@ def brute_force(board: pd.DataFrame, levels) -> dict:
         if k is None or not scores:
             level = None
         else:
-            beyond = [s for s in scores if sum(1 for t in scores if t > s) + 1 > k]
-            level = max(beyond) if beyond else min(scores)
+            level = scores[k] if len(scores) > k else scores[-1]
         out[(run, pos)] = level
     return out
 
@@ -42,3 +41,12 @@ def test_matches_direct_computation(spark):
 def test_newest_board_runs(spark, data_dir):
     df = jobs.draft_value_over_replacement(spark, f"{data_dir}/sf0.001")
     assert df.count() == jobs.projection_board(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_replacement_is_the_next_player_on_ties_and_repeats(spark):
+    # made-up board: 12 starters, two players tied at the edge, and one player listed twice
+    rows = [(1, f"Q{i}", "T", "QB", 100.0 - i) for i in range(11)] + [(1, "A", "T", "QB", 50.0), (1, "B", "T", "QB", 50.0), (1, "C", "T", "QB", 10.0)]
+    schema = "run_id long, player string, team string, position string, score double"
+    level = lambda r: {x["replacement_score"] for x in value_over_replacement(spark.createDataFrame(r, schema)).collect()}
+    assert level(rows) == {50.0}
+    assert level([*rows[:12], (1, "Q0", "T", "QB", 99.5), rows[-1]]) == {10.0}

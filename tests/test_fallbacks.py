@@ -1,15 +1,18 @@
-"""Paths taken when a small set is larger than the inline limit."""
+"""Refused runs are removed and reported whatever their number."""
 
-from collections import Counter
+import logging
 
-from oddsboard.operators import cleaning
-from oddsboard.plans import jobs
+from oddsboard.operators.cleaning import drop_runs, read_decimal
 
 
-def test_refused_runs_beyond_the_inline_limit(spark, data_dir, monkeypatch):
-    base = f"{data_dir}/odd"
-    expected = Counter(map(tuple, jobs.adp_history(spark, base).collect()))
-    expected_proj = Counter(map(tuple, jobs.projection_history(spark, base).collect()))
-    monkeypatch.setattr(cleaning, "MAX_INLINE_ROWS", 0)
-    assert Counter(map(tuple, jobs.adp_history(spark, base).collect())) == expected
-    assert Counter(map(tuple, jobs.projection_history(spark, base).collect())) == expected_proj
+def test_every_refused_run_is_reported(spark, caplog):
+    rows = spark.range(20_000).withColumnRenamed("id", "run_id")
+    with caplog.at_level(logging.WARNING):
+        kept = drop_runs(rows, rows.where("run_id < 15000"), "ADP")
+    assert kept.count() == 5_000
+    assert "14999" in caplog.text and "15000" not in caplog.text
+
+
+def test_a_number_with_a_line_break_is_not_plain(spark):
+    df = spark.createDataFrame([("17\n",), ("17",), ("17.5",)], "t string")
+    assert [r[0] for r in df.select(read_decimal(df.t)).collect()] == [None, 17.0, 17.5]

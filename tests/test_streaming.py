@@ -5,6 +5,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from oddsboard.plans.histories import build_adp_history, build_projection_history
@@ -87,3 +88,18 @@ def test_line_ingest_drops_redeliveries(spark):
     got = maintain.landed(spark, out, "lines", maintain.LINE_TABLE)
     assert sorted((r["player"], r["stat"], r["value"]) for r in got.collect()) == [
         ("A", "pass_yards", 10.5), ("B", "ints", None)]
+
+
+def test_a_stop_between_landing_and_merging_loses_nothing(spark, monkeypatch):
+    run1, run2, _, _ = adp_input(spark)
+    rows, out = run1.unionByName(run2), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handle, merge = maintain.adp_history_batch(out), maintain.merge_snapshot_runs
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(maintain, "merge_snapshot_runs", stop)
+    with pytest.raises(RuntimeError):
+        handle(rows, 0)
+    monkeypatch.setattr(maintain, "merge_snapshot_runs", merge)
+    handle(rows, 0)
+    assert _rows(read_history(spark, out, "nfl_adp")) == _rows(build_adp_history(rows).rows)

@@ -30,6 +30,14 @@ def refused_repeat_runs(wide: DataFrame, stats=STATS) -> DataFrame:
             .select("run_id", "date", F.lit("repeated_line").alias("reason")))
 
 
+def repeated_line_runs(values: DataFrame, stats=STATS) -> DataFrame:
+    """The runs that :func:`refused_repeat_runs` finds, from the long lines and without a pivot."""
+    return (values.where(F.col("stat").isin(*stats)).groupBy("run_id", "player", "stat")
+            .agg(F.max("date").alias("date"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .groupBy("run_id").agg(F.max("date").alias("date"))
+            .select("run_id", "date", F.lit("repeated_line").alias("reason")))
+
+
 def pivot_values(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(wide rows of accepted runs, refused runs) from typed long lines."""
     wide = pivot_with_counts(values)

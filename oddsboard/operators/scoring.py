@@ -43,18 +43,18 @@ def league_weights(rules: DataFrame) -> dict[str, dict[str, float]]:
     return leagues
 
 
-def score_by_league_rules(projections: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per projection row and league with that league's score.
+def score_by_league_rules(projections: DataFrame, rules: DataFrame, keep=("proj_row_id",)) -> DataFrame:
+    """One row per projection row and league with the columns ``keep`` and that league's score.
 
     Each row carries an array of (league, score) built from literal weights and is exploded,
     so the work is one narrow, code-generated projection with no join and no shuffle."""
     leagues = league_weights(rules)
     if not leagues:
-        return projections.select("proj_row_id", F.lit(None).cast("string").alias("league_id"),
+        return projections.select(*keep, F.lit(None).cast("string").alias("league_id"),
                                   F.lit(None).cast("double").alias("score")).limit(0)
     scored = F.array(*[F.struct(F.lit(lid).alias("league_id"), score_expr(w).alias("score"))
                        for lid, w in sorted(leagues.items())])
-    return projections.select("proj_row_id", F.inline(scored))
+    return projections.select(*keep, F.inline(scored))
 
 
 def score_one_league(projections: DataFrame, rules: DataFrame, league_id: str) -> DataFrame | None:

@@ -23,14 +23,14 @@ from oddsboard.operators.cleaning import (cast_lenient_lines, cast_strict_adp, c
                                           refused_adp_value_runs, refused_projection_value_runs, small_table,
                                           typed_adp, typed_projections)
 from oddsboard.operators.pivot import pivot_stats as pivot_rows
-from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
+from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs, repeated_line_runs
 from oddsboard.operators.ranking import average_rank, ordinal_within, with_run_ranks
 from oddsboard.operators.scoring import score_by_league_rules as league_scores
 from oddsboard.operators.scoring import score_leagues as builtin_scores
 from oddsboard.operators.scoring import score_one_league
 from oddsboard.plans import histories as H
 from oddsboard.presets import ADP_BOARD_COLUMNS, BLEND_STAT_ORDER, PROJECTION_BOARD_COLUMNS
-from oddsboard.session import fresh_location
+from oddsboard.session import cut_lineage, fresh_location
 from oddsboard.sources.tables import read_table, scan_capture_pages, scan_roster
 
 
@@ -64,8 +64,7 @@ def latest_projection_date(book_lines: DataFrame, projection_rows: DataFrame) ->
         if day is None:
             return None
         runs = {r[0] for r in _on_date(candidates, day).select("run_id").distinct().collect()}
-        wide = pivot_with_counts(line_values(_on_date(book_lines, day)))
-        repeated = {r[0] for r in refused_repeat_runs(wide).select("run_id").collect()}
+        repeated = {r[0] for r in repeated_line_runs(line_values(_on_date(book_lines, day))).select("run_id").collect()}
         if runs - repeated:
             return day
         excluded.extend(runs)
@@ -219,15 +218,11 @@ def first_pages(spark: SparkSession, base: str, rows: int = 50, pages: int = 3)
 # ---------------------------------------------------------------- boards and views
 
 def newest_dates(spark: SparkSession, base: str) -> DataFrame:
-    """Each history's newest accepted date, computed over all runs."""
-    adp_rows = _read(spark, base, "adp_rows")
-    lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
-    adp_ok = drop_runs(adp_rows.select("run_id", "date"), small_table(refused_adp_value_runs(adp_rows)))
-    refused = small_table(refused_repeat_runs(pivot_with_counts(line_values(lines)))
-                          .unionByName(refused_projection_value_runs(proj)))
-    proj_ok = drop_runs(proj.select("run_id", "date"), refused)
-    return (adp_ok.agg(F.lit("nfl_adp").alias("history"), F.max("date").alias("latest_date"))
-            .unionByName(proj_ok.agg(F.lit("nfl_projections").alias("history"), F.max("date").alias("latest_date"))))
+    """Each history's newest accepted date; of the lines, only those of candidate dates are read."""
+    adp = latest_adp_date(_read(spark, base, "adp_rows"))
+    projections = latest_projection_date(_read(spark, base, "book_lines"), _read(spark, base, "projection_rows"))
+    return spark.createDataFrame([("nfl_adp", adp), ("nfl_projections", projections)],
+                                 "history string, latest_date date")
 
 
 def newest_adp_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -235,7 +230,11 @@ def newest_adp_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def adp_board(spark: SparkSession, base: str) -> DataFrame:
-    return latest_adp_history(spark, base).select(*ADP_BOARD_COLUMNS)
+    """The newest ADP rows in the board's columns, which need neither numbering nor ranks."""
+    adp_rows = _read(spark, base, "adp_rows")
+    refused = small_table(refused_adp_value_runs(adp_rows))
+    day = drop_runs(adp_rows.select("run_id", "date"), refused).agg(F.max("date")).first()[0]
+    return typed_adp(_on_date(adp_rows, day), refused).select(*ADP_BOARD_COLUMNS)
 
 
 def projection_board(spark: SparkSession, base: str) -> DataFrame:
@@ -270,12 +269,13 @@ def top_players_by_position(spark: SparkSession, base: str, k: int = 12) -> Data
 
 
 def _summary_for_player(spark: SparkSession, base: str, player: str) -> DataFrame:
-    """The summary rows of one cleaned name; the name filter is applied to both histories
-    before the joins, since the joins match cleaned names exactly."""
-    name = F.lit(player)
-    adp = adp_history(spark, base).where(strip_periods(F.col("player")) == name)
-    proj = projection_history(spark, base).where(strip_periods(F.col("player")) == name)
-    return H.build_summary(adp, proj, scan_roster(spark, base))
+    """The summary rows of one cleaned name. Whole runs decide refusals and ranks; once those are
+    known, only the player's lines and projections are pivoted and joined."""
+    named = strip_periods(F.col("player")) == F.lit(player)
+    lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
+    refused = small_table(repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj)))
+    history = H.build_projection_history(drop_runs(lines.where(named), refused), drop_runs(proj.where(named), refused))
+    return H.build_summary(adp_history(spark, base).where(named), history.rows, scan_roster(spark, base))
 
 
 def default_trend_player(spark: SparkSession, base: str) -> str:
@@ -302,7 +302,6 @@ def player_id_lookup(spark: SparkSession, base: str, player: str | None = None)
     """The roster ids behind a picker name; without a name, the picker's first choice.
 
     The directory holds one row per roster id; it is written once and read by both steps."""
-    from oddsboard.session import cut_lineage
     names = cut_lineage(directory(spark, base), "directory")
     if player is None:
         first = views.player_choices(names).orderBy("choice_no").select("player").first()
@@ -320,7 +319,7 @@ def draft_value(spark: SparkSession, base: str) -> DataFrame:
     adp = H.build_adp_history(_on_date(adp_rows, day)).rows
     proj = H.build_projection_history(_on_date(_read(spark, base, "book_lines"), day),
                                       _on_date(_read(spark, base, "projection_rows"), day)).rows
-    rows = H.build_summary(adp, proj, scan_roster(spark, base))
+    rows = cut_lineage(H.build_summary(adp, proj, scan_roster(spark, base)), "newest-summary")
     ranked = average_rank(rows, ["position"], "vegas_projections_l1", "value_rank", descending=True)
     return ranked.select("run_id", "index", "player", "team", "position", "adp", "position_rank", "proj_run_id",
                          "vegas_projections_l1", "value_rank",
@@ -378,15 +377,39 @@ def dropped_players(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unmatched_players(spark: SparkSession, base: str) -> DataFrame:
-    missing = adp_roster_ids(spark, base).where(F.col("gsis_id").isNull())
-    return missing.groupBy("player", "team", "position").agg(F.count(F.lit(1)).alias("adp_rows"))
+    """ADP rows per player without a roster id; rows are counted before they are matched."""
+    players = (_accepted_adp(spark, base).groupBy(strip_periods(F.col("player")).alias("player"), "team", "position")
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    missing = H.enrich_with_roster(players, scan_roster(spark, base)).where(F.col("gsis_id").isNull())
+    return missing.groupBy("player", "team", "position").agg(F.sum("_rows").alias("adp_rows"))
 
 
 def match_rates(spark: SparkSession, base: str) -> DataFrame:
-    return summary(spark, base).groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("proj_run_id").isNull(), 1)).alias("without_projection"),
-        F.count(F.when(F.col("gsis_id").isNull(), 1)).alias("without_gsis_id"))
+    """Summary rows per date, and those without a projection or a roster id. The rows that each join
+    would give are counted per join key and multiplied, so no pair is built.
+
+    A projection row that the book has lines for meets every such row of its own run and player
+    in the projection history, hence the square."""
+    keys = ["player", "team", "position", "date"]
+    clean = strip_periods(F.col("player")).alias("player")
+    adp = _accepted_adp(spark, base).groupBy(clean, *keys[1:]).agg(F.count(F.lit(1)).alias("_adp"))
+    lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
+    refused = small_table(repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj)))
+    listed = lines.select("run_id", "player").distinct().withColumn("_listed", F.lit(True))
+    per_run = (typed_projections(proj, refused).groupBy("run_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+               .join(listed, ["run_id", "player"], "left"))
+    projected = per_run.groupBy(clean, *keys[1:]).agg(
+        F.sum(F.when(F.col("_listed"), F.col("_n") * F.col("_n")).otherwise(F.col("_n"))).alias("_proj"))
+    same = adp["date"] == projected["date"]
+    for c in keys[:3]:
+        same = same & adp[c].eqNullSafe(projected[c])
+    matched = adp.join(projected, same, "left").select(*[adp[c] for c in keys], "_adp", "_proj")
+    known = H.enrich_with_roster(matched, scan_roster(spark, base))
+    rows = F.col("_adp") * F.coalesce("_proj", F.lit(1))
+    return known.groupBy("date").agg(
+        F.sum(rows).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_proj").isNull(), rows)), F.lit(0)).alias("without_projection"),
+        F.coalesce(F.sum(F.when(F.col("gsis_id").isNull(), rows)), F.lit(0)).alias("without_gsis_id"))
 
 
 def line_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -461,9 +484,10 @@ def refused_capture_runs(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "capture_pages", strict=True)
     lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
     adp_rows = _read(spark, base, "adp_rows")
+    of_rows = repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj))
     parts = [
-        H.build_projection_history(lines, proj).refused,
-        H.build_adp_history(adp_rows).refused,
+        of_rows.withColumn("history", F.lit("nfl_projections")),
+        refused_adp_value_runs(adp_rows).withColumn("history", F.lit("nfl_adp")),
         projection_history_from_pages(pages).refused,
         adp_history_from_pages(pages).refused,
     ]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from oddsboard.functions.text import is_plain_decimal, read_decimal, stat_name
 from oddsboard.operators.cleaning import drop_runs, refused_runs, small_table
-from oddsboard.operators.extraction import extract_adp_rows, extract_line_cards, extract_projection_rows
+from oddsboard.operators.extraction import even_adp_rows, even_projection_rows, extract_line_cards
 from oddsboard.operators.ranking import ordinal_within, with_run_ranks
 from oddsboard.plans.histories import Build, projection_history_from
 from oddsboard.presets import ADP_HISTORY, PROJECTION_HISTORY, SITE_STAT_ORDER
@@ -42,7 +42,7 @@ def trim_white_space(c):
 def adp_history_from_pages(pages: DataFrame) -> Build:
     """Ranked ADP snapshots of the captured ADP pages: runs with an uneven page or an
     unreadable ADP (after trimming) give no rows; the rest are numbered by page and row."""
-    rows, uneven = extract_adp_rows(pages)
+    rows, uneven = even_adp_rows(pages)
     rows = rows.withColumn("adp_text", trim_white_space(F.col("adp_text")))
     bad_value = refused_runs(rows, ~is_plain_decimal(F.col("adp_text")), "bad_adp_value")
     refused = small_table(bad_value.unionByName(uneven))
@@ -60,7 +60,7 @@ def projection_history_from_pages(pages: DataFrame) -> Build:
     cards = extract_line_cards(pages)
     values = cards.select("run_id", "date", "player", stat_name(F.col("stat")).alias("stat"),
                           read_decimal(F.col("value_text")).alias("value"))
-    rows, uneven = extract_projection_rows(pages)
+    rows, uneven = even_projection_rows(pages)
     rows = rows.select("page_id", "row_no", "run_id", "date", "player", "team", "position",
                        *[trim_white_space(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
     bad = None
@@ -94,20 +94,20 @@ def refresh_projections(spark: SparkSession, pages_location: str, history_locati
 
 
 def write_histories(spark: SparkSession, tables_location: str, history_location: str,
-                    mode: str = "append") -> dict:
-    """Build both histories from the extracted row tables, write them partitioned by date in
+                    mode: str = "append", histories=(PROJECTION_HISTORY, ADP_HISTORY)) -> dict:
+    """Build the chosen histories from the extracted row tables, write them partitioned by date in
     the chosen mode, and record refused runs; returns the written rows per history."""
     from oddsboard.plans.histories import build_adp_history, build_projection_history
     from oddsboard.sources.history import merge_snapshot_runs, replace_snapshot_dates
     writers = {"append": append_snapshot, "replace": replace_snapshot_dates, "merge": merge_snapshot_runs}
     if mode not in writers:
         raise ValueError(f"mode must be one of {sorted(writers)}")
-    lines = read_table(spark, tables_location, "book_lines", strict=True)
-    projections = read_table(spark, tables_location, "projection_rows", strict=True)
-    adp = read_table(spark, tables_location, "adp_rows", strict=True)
+    sources = {PROJECTION_HISTORY: (build_projection_history, ["book_lines", "projection_rows"]),
+               ADP_HISTORY: (build_adp_history, ["adp_rows"])}
     written = {}
-    for name, build in ((PROJECTION_HISTORY, build_projection_history(lines, projections)),
-                        (ADP_HISTORY, build_adp_history(adp))):
+    for name in histories:
+        build_history, tables = sources[name]
+        build = build_history(*[read_table(spark, tables_location, t, strict=True) for t in tables])
         _report(build, history_location)
         written[name] = writers[mode](build.rows, history_location, name)
     return written

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"(?U)\S+"
-
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Rows of a history whose date equals the table's greatest date (all runs of it).
@@ -78,11 +76,16 @@ def trend_series(trend: DataFrame, metric: str) -> DataFrame:
 def player_choices(directory: DataFrame) -> DataFrame:
     """The picker's names in display order (date, run_id, index, then gsis_id, NULL first).
 
-    The directory holds one row per roster id, so this numbering runs over a table bounded by
-    the roster, not by the history."""
-    w = Window.orderBy(F.col("date").asc(), F.col("run_id").asc(), F.col("index").asc(),
-                       F.col("gsis_id").asc_nulls_first())
-    return directory.select(F.row_number().over(w).cast("bigint").alias("choice_no"), "player")
+    Names are numbered inside blocks of 1,024 capture positions of a run, and each block is shifted by
+    the names before it, so that only the block counts meet in one task."""
+    block = ["date", "run_id", "_block"]
+    names = directory.select("date", "run_id", F.floor(F.col("index") / 1024).alias("_block"), "index", "gsis_id", "player")
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = names.groupBy(*block).agg(F.count(F.lit(1)).alias("_n")).select(
+        *block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*block).orderBy(F.col("index").asc(), F.col("gsis_id").asc_nulls_first())
+    return names.withColumn("_no", F.row_number().over(inside)).join(offsets, block).select(
+        (F.col("_before") + F.col("_no")).cast("bigint").alias("choice_no"), "player")
 
 
 def lookup_player_id(directory: DataFrame, player: str) -> DataFrame:

@@ -295,7 +295,7 @@ def trend_points(spark: SparkSession, base: str, player: str | None = None,
 
 
 def picker_names(spark: SparkSession, base: str) -> DataFrame:
-    return views.player_choices(directory(spark, base))
+    return views.player_choices(cut_lineage(directory(spark, base), "directory"))
 
 
 def player_id_lookup(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ piece probabilities; a forward pass adds them up. Texts are scored by the words
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsboard.llm.batches import coded, filled, slices, sums
+from oddsboard.llm.batches import BoundedCache, coded, filled, slices, worker_cache
 from oddsboard.session import cut_lineage
 
 START = "▁"  # marks the beginning of a word, in the vocabulary too
@@ -170,13 +171,18 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
     those of the model. Null texts, texts without a letter, and every text under a model without
     languages give ``und`` and 0. Equal likelihoods give the first language in order of name."""
     kind = docs.schema[id_column].dataType.simpleString()
+    key = zlib.crc32(repr((model.languages, model.pieces)).encode() + model.chances.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = worker_cache("word scores")
+        if key not in held:  # a worker keeps the scores of one model
+            held.clear()
+            held[key] = BoundedCache(lambda words: [row.tobytes() for row in model.word_scores(words)])
         for part in slices(batches, 1):
             starts, codes, distinct = coded(letter_words(part.column(1)))
             some = pc.match_substring_regex(filled(part.column(1)), r"\pL").to_numpy(zero_copy_only=False)
             if model.languages:
-                each = model.word_scores(distinct.to_pylist())
+                each = np.frombuffer(b"".join(held[key].get_all(distinct.to_pylist()))).reshape(-1, len(model.languages))
                 total = np.stack([np.bincount(np.repeat(np.arange(part.num_rows), np.diff(starts)), each[codes, k], part.num_rows)
                                   for k in range(each.shape[1])], axis=1)
                 best = total.argmax(axis=1)

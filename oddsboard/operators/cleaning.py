@@ -92,7 +92,7 @@ def typed_projections(projection_rows: DataFrame, refused: DataFrame | None = No
     cols = ["run_id", "date", "page_no", "row_no", "player", "team", "position", *SITE_STAT_ORDER]
     rows = drop_runs(drop_redeliveries(projection_rows, "proj_row_id", cols), refused, "projection")
     return rows.select("proj_row_id", "run_id", "date", "page_no", "row_no", "player", "team", "position",
-                       *[F.col(s).cast("double").alias(s) for s in SITE_STAT_ORDER])
+                       *[F.col(s).try_cast("double").alias(s) for s in SITE_STAT_ORDER])
 
 
 def cast_strict_projections(projection_rows: DataFrame) -> DataFrame:
@@ -103,12 +103,14 @@ def cast_strict_projections(projection_rows: DataFrame) -> DataFrame:
 
 
 def typed_adp(adp_rows: DataFrame, refused: DataFrame | None = None) -> DataFrame:
-    """ADP rows of accepted runs with adp as a double (capture order kept)."""
+    """ADP rows of accepted runs with adp as a double (capture order kept).
+
+    The cast gives NULL for unreadable text, as a filter on the number may run before refused runs go."""
     refused = refused_adp_value_runs(adp_rows) if refused is None else refused
     cols = ["run_id", "date", "page_no", "row_no", "player", "team", "position", "adp"]
     rows = drop_runs(drop_redeliveries(adp_rows, "adp_row_id", cols), refused, "ADP")
     return rows.select("adp_row_id", "run_id", "date", "page_no", "row_no", "player", "team", "position",
-                       F.col("adp").cast("double").alias("adp"))
+                       F.col("adp").try_cast("double").alias("adp"))
 
 
 def cast_strict_adp(adp_rows: DataFrame) -> DataFrame:

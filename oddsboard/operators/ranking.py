@@ -9,7 +9,7 @@ counts, and the ranks are joined back to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,8 +112,8 @@ def run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
         (F.sum("_c").over(up_to_value) - (F.sum("_c").over(same_value) - 1) / 2.0).alias("overall_rank"))
 
 
-def with_run_ranks(df: DataFrame, value: str = "adp") -> DataFrame:
-    """``df`` with ``position_rank`` and ``overall_rank`` of ``value``, in one join back to a
-    written rank table (broadcast when the planner finds it small)."""
-    return join_back(df, cut_lineage(run_ranks(df, value), "ranks"), ["run_id", "position", value],
+def with_run_ranks(df: DataFrame, value: str = "adp", keep: Callable = cut_lineage) -> DataFrame:
+    """``df`` with ``position_rank`` and ``overall_rank`` of ``value``, in one join back to the
+    rank table, which ``keep`` writes first (broadcast when the planner finds it small)."""
+    return join_back(df, keep(run_ranks(df, value), "ranks"), ["run_id", "position", value],
                      not_null=["run_id"])

@@ -12,7 +12,7 @@ from oddsboard.functions.text import read_decimal, strip_periods, upper_team
 from oddsboard.operators.blending import attach_blend, blend_matched, match_lines
 from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_values,
                                           refused_adp_value_runs, refused_projection_value_runs,
-                                          small_table, typed_adp)
+                                          typed_adp)
 from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
 from oddsboard.operators.ranking import ordinal_within, with_run_ranks
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER
@@ -39,51 +39,55 @@ def _with_history(refused: DataFrame, history: str) -> DataFrame:
     return refused.select("run_id", F.lit(history).alias("history"), "reason", "date")
 
 
-def adp_history_from_typed(typed: DataFrame) -> DataFrame:
+def adp_history_from_typed(typed: DataFrame, keep: Callable = cut_lineage) -> DataFrame:
     """ADP history rows from typed ADP rows of accepted runs (with ``page_no``, ``row_no`` and
     a row id column ``adp_row_id`` giving the capture order)."""
     numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "adp_row_id"], "index")
-    ranked = with_run_ranks(numbered, "adp")
+    ranked = with_run_ranks(numbered, "adp", keep)
     return ranked.select(*ADP_HISTORY_COLUMNS)
 
 
-def build_adp_history(adp_rows: DataFrame) -> Build:
+def build_adp_history(adp_rows: DataFrame, keep: Callable = cut_lineage) -> Build:
     """Every ADP row of every accepted run, numbered in capture order (``index``) and ranked
-    by ADP within its position and within its run, ties sharing their average rank."""
-    refused = small_table(refused_adp_value_runs(adp_rows))
-    return Build(lambda: adp_history_from_typed(cut_lineage(typed_adp(adp_rows, refused), "typed-adp")),
+    by ADP within its position and within its run, ties sharing their average rank.
+
+    ``keep`` holds results that several branches read: written once by default, or planned
+    :func:`~oddsboard.session.in_place` for a small selection of rows."""
+    refused = keep(refused_adp_value_runs(adp_rows), "refused-runs")
+    return Build(lambda: adp_history_from_typed(keep(typed_adp(adp_rows, refused), "typed-adp"), keep),
                  _with_history(refused, ADP_HISTORY))
 
 
-def projection_history_from(values: DataFrame, projections: DataFrame, refused: DataFrame) -> Build:
+def projection_history_from(values: DataFrame, projections: DataFrame, refused: DataFrame,
+                            keep: Callable = cut_lineage) -> Build:
     """Projection history from typed long lines (``run_id, date, player, stat, value``) and
     typed projection rows (``run_id, date, player, team, position`` and the eight stats),
     leaving out ``refused`` runs and runs where a player has two lines for one stat."""
     # The lines are the largest input: pivot them once; refusal checks and the blend read it.
-    wide = cut_lineage(pivot_with_counts(values), "wide-lines")
-    refused = small_table(refused_repeat_runs(wide).unionByName(refused.select("run_id", "date", "reason")))
+    wide = keep(pivot_with_counts(values), "wide-lines")
+    refused = keep(refused_repeat_runs(wide).unionByName(refused.select("run_id", "date", "reason")), "refused-runs")
 
     def rows() -> DataFrame:
         wide_ok = drop_runs(wide, refused, "projection").select("run_id", "player", "date", *BLEND_STAT_ORDER)
-        proj_ok = cut_lineage(drop_runs(projections, refused), "typed-projections")
+        proj_ok = keep(drop_runs(projections, refused), "typed-projections")
         blended = blend_matched(match_lines(wide_ok, proj_ok))
         return attach_blend(proj_ok, blended.drop("date")).select(*PROJECTION_HISTORY_COLUMNS)
 
     return Build(rows, _with_history(refused, PROJECTION_HISTORY))
 
 
-def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame) -> Build:
+def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame, keep: Callable = cut_lineage) -> Build:
     """Each site projection row of an accepted run with its own two league scores and, where
     the book has lines for the player in that run, the blended stats and vegas scores.
 
     A run is refused when one player has two lines for one stat, or when a projection stat
-    is not a plain decimal number."""
+    is not a plain decimal number. ``keep`` is that of :func:`build_adp_history`."""
     projections = drop_redeliveries(projection_rows, "proj_row_id",
                                     ["run_id", "date", "player", "team", "position", *SITE_STAT_ORDER]).select(
         "proj_row_id", "run_id", "date", "player", "team", "position",
         *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
     return projection_history_from(line_values(book_lines), projections,
-                                   refused_projection_value_runs(projection_rows))
+                                   refused_projection_value_runs(projection_rows), keep)
 
 
 def join_adp_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:

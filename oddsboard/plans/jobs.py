@@ -30,7 +30,7 @@ from oddsboard.operators.scoring import score_leagues as builtin_scores
 from oddsboard.operators.scoring import score_one_league
 from oddsboard.plans import histories as H
 from oddsboard.presets import ADP_BOARD_COLUMNS, BLEND_STAT_ORDER, PROJECTION_BOARD_COLUMNS
-from oddsboard.session import cut_lineage, fresh_location
+from oddsboard.session import cut_lineage, fresh_location, in_place
 from oddsboard.sources.tables import read_table, scan_capture_pages, scan_roster
 
 
@@ -46,7 +46,7 @@ def _on_date(df: DataFrame, day: dt.date | None) -> DataFrame:
 
 def latest_adp_date(adp_rows: DataFrame) -> dt.date | None:
     """The greatest date among runs whose ADP values all read as numbers."""
-    refused = small_table(refused_adp_value_runs(adp_rows))
+    refused = refused_adp_value_runs(adp_rows)
     return drop_runs(adp_rows.select("run_id", "date"), refused).agg(F.max("date")).first()[0]
 
 
@@ -56,7 +56,7 @@ def latest_projection_date(book_lines: DataFrame, projection_rows: DataFrame) ->
     Value refusals are found with one scan of the stat columns; repeated-line refusals are
     checked only for the candidate date's lines (a date-filtered scan), stepping back a date
     only when every run of the candidate was refused."""
-    excluded = [r[0] for r in small_table(refused_projection_value_runs(projection_rows)).select("run_id").collect()]
+    excluded = [r[0] for r in refused_projection_value_runs(projection_rows).select("run_id").collect()]
     keys = projection_rows.select("run_id", "date")
     while True:
         candidates = keys.where(~F.col("run_id").isin(excluded)) if excluded else keys
@@ -72,13 +72,13 @@ def latest_projection_date(book_lines: DataFrame, projection_rows: DataFrame) ->
 
 def latest_adp_history(spark: SparkSession, base: str) -> DataFrame:
     adp_rows = _read(spark, base, "adp_rows")
-    return H.build_adp_history(_on_date(adp_rows, latest_adp_date(adp_rows))).rows
+    return H.build_adp_history(_on_date(adp_rows, latest_adp_date(adp_rows)), in_place).rows
 
 
 def latest_projection_history(spark: SparkSession, base: str) -> DataFrame:
     lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
     day = latest_projection_date(lines, proj)
-    return H.build_projection_history(_on_date(lines, day), _on_date(proj, day)).rows
+    return H.build_projection_history(_on_date(lines, day), _on_date(proj, day), in_place).rows
 
 
 # ---------------------------------------------------------------- histories and summary
@@ -232,9 +232,7 @@ def newest_adp_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def adp_board(spark: SparkSession, base: str) -> DataFrame:
     """The newest ADP rows in the board's columns, which need neither numbering nor ranks."""
     adp_rows = _read(spark, base, "adp_rows")
-    refused = small_table(refused_adp_value_runs(adp_rows))
-    day = drop_runs(adp_rows.select("run_id", "date"), refused).agg(F.max("date")).first()[0]
-    return typed_adp(_on_date(adp_rows, day), refused).select(*ADP_BOARD_COLUMNS)
+    return typed_adp(_on_date(adp_rows, latest_adp_date(adp_rows))).select(*ADP_BOARD_COLUMNS)
 
 
 def projection_board(spark: SparkSession, base: str) -> DataFrame:
@@ -363,15 +361,15 @@ def repeated_capture_dates(spark: SparkSession, base: str) -> DataFrame:
 def dropped_players(spark: SparkSession, base: str) -> DataFrame:
     """Players on the previous accepted ADP date that are missing from the newest one."""
     adp_rows = _read(spark, base, "adp_rows")
-    refused = small_table(refused_adp_value_runs(adp_rows))
+    refused = refused_adp_value_runs(adp_rows)
     dates = [r[0] for r in drop_runs(adp_rows.select("run_id", "date"), refused).select("date").distinct()
              .orderBy(F.col("date").desc()).limit(2).collect()]
     keys = ["player", "team", "position"]
     if len(dates) < 2:
-        return typed_adp(_on_date(adp_rows, None), refused).select(*keys, F.col("date").alias("last_seen"))
+        return typed_adp(_on_date(adp_rows, None)).select(*keys, F.col("date").alias("last_seen"))
     newest, previous = dates
-    before = typed_adp(_on_date(adp_rows, previous), refused).select(*keys).distinct()
-    after = typed_adp(_on_date(adp_rows, newest), refused).select(*keys).distinct()
+    before = typed_adp(_on_date(adp_rows, previous)).select(*keys).distinct()
+    after = typed_adp(_on_date(adp_rows, newest)).select(*keys).distinct()
     cond = [before[c].eqNullSafe(after[c]) for c in keys]
     return before.join(after, cond, "left_anti").select(*keys, F.lit(previous).alias("last_seen"))
 
@@ -445,9 +443,9 @@ def one_league_board(spark: SparkSession, base: str, league_id: str = "lg007") -
     """Newest-date projections scored under one league and ranked (descending) within run
     and position; an unknown league gives no rows."""
     proj_rows = _read(spark, base, "projection_rows")
-    refused = small_table(refused_projection_value_runs(proj_rows))
+    refused = refused_projection_value_runs(proj_rows)
     day = drop_runs(proj_rows.select("run_id", "date"), refused).agg(F.max("date")).first()[0]
-    proj = typed_projections(_on_date(proj_rows, day), refused)
+    proj = typed_projections(_on_date(proj_rows, day))
     scored = score_one_league(proj, _read(spark, base, "league_rules"), league_id)
     if scored is None:
         scored = proj.withColumn("score", F.lit(None).cast("double")).where(F.lit(False))

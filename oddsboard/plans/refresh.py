@@ -48,7 +48,7 @@ def adp_history_from_pages(pages: DataFrame) -> Build:
     refused = small_table(bad_value.unionByName(uneven))
 
     def history() -> DataFrame:
-        typed = drop_runs(rows, refused, "ADP").withColumn("adp", F.col("adp_text").cast("double"))
+        typed = drop_runs(rows, refused, "ADP").withColumn("adp", F.col("adp_text").try_cast("double"))
         numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "page_id"], "index")
         return with_run_ranks(numbered, "adp").select(*ADP_HISTORY_COLUMNS)
 

@@ -29,6 +29,12 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def in_place(df: DataFrame, name: str = "") -> DataFrame:
+    """``df`` itself: the counterpart of :func:`cut_lineage` for views of little data, which
+    then leave no copies behind."""
+    return df
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -1,6 +1,7 @@
 """Plan shape: builds run without Python, windows are partitioned, and the newest-date
 filter prunes date partitions of a stored history."""
 
+import os
 import tempfile
 
 from oddsboard.operators.views import latest_snapshot
@@ -37,3 +38,13 @@ def test_latest_snapshot_prunes_partitions(spark, data_dir):
     filters = [line for line in text.splitlines() if "PartitionFilters" in line]
     assert any("= Subquery" in line and "date" in line for line in filters), filters
     assert board.select("date").distinct().count() == 1
+
+
+def test_newest_views_leave_no_copies(spark, data_dir):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    held = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    before = held()
+    for view in (jobs.adp_board, jobs.projection_board, jobs.newest_dates, jobs.newest_adp_snapshot, jobs.chosen_adp_columns, jobs.searched_board,
+                 jobs.projection_board_page, jobs.top_players_by_position, jobs.line_projection_gap, jobs.dropped_players, jobs.one_league_board):
+        assert view(spark, f"{data_dir}/sf0.001").count() > 0, view.__name__
+    assert held() == before

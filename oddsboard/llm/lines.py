@@ -1,10 +1,11 @@
-"""Line deduplication: of lines that are equal, or differ by one character, the earliest stays.
+"""Line deduplication: of lines that are equal, or differ by one character or one word, the earliest stays.
 
 Two lines are one edit apart exactly when they agree after the edited place is deleted from both.
 Emitting a key for every deletion of every line would multiply the corpus by its line length, so
-the deletion is narrowed down in steps: first half a line is deleted, then a part of that half, down
-to a single character. After each step only lines go on whose remainder some other line shares,
-which in ordinary text are very few. Everything here is built from DataFrame functions."""
+the deletion is narrowed down in steps: first about half the words of a line are deleted, then half
+its characters or words, then a part of that half, down to a single character or word. After each
+step only lines go on whose remainder some other line shares, which in ordinary text are very few.
+Everything here is built from DataFrame functions."""
 
 from __future__ import annotations
 
@@ -29,31 +30,51 @@ def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         "id", "n", "line", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def _remainder(size: Column, begin: Column, stop: Column) -> Column:
-    """Hash of a line without the characters from ``begin`` to ``stop`` of a layout of ``size``
-    characters. A line one character shorter than its layout lacks the one an edit would insert there."""
-    left = F.substring("line", F.lit(1), begin)
-    right = F.substring("line", F.length("line") - size + stop + 1, size)
-    return F.xxhash64(size, begin, stop, left, right)
+def _n_words() -> Column:
+    """Words of a line: what stands between single blanks."""
+    return F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
 
 
-def _halves() -> list[tuple[Column, Column, Column]]:
-    """The two halves of a line in the layout of its own size and in that of one character more."""
-    sizes = [F.length("line"), F.length("line") + 1]
-    return [(size, begin, stop) for size in sizes for half in [F.shiftright(size, 1)]
-            for begin, stop in ((F.lit(0), half), (half, size))]
+def _words(count: Column) -> Column:
+    """The first ``count`` words of a line, or the last ones for a negative count."""
+    return F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+
+
+def _outer_words() -> Column:
+    """Hashes of the first and of the last half of a line's words, in the layout of its own number of
+    words and in that of one more. The middle word is in neither half, so an edited blank, which
+    touches the words on both sides, leaves one half whole, as does any other single edit."""
+    sizes = [_n_words(), _n_words() + 1]
+    return F.array(*[F.xxhash64(size, F.lit(last), _words(part)) for size in sizes for half in [F.shiftright(size, 1)]
+                     for last, part in ((False, half), (True, F.least(half + 1 - size, F.lit(0))))])
+
+
+def _remainder(by_word: Column, size: Column, begin: Column, stop: Column) -> Column:
+    """Hash of a line without the characters, or words, from ``begin`` to ``stop`` of a layout of ``size``
+    of them. A line one shorter than its layout lacks the one an edit would insert there."""
+    left = F.when(by_word, _words(begin)).otherwise(F.substring("line", F.lit(1), begin))
+    right = F.when(by_word, _words(stop - size)).otherwise(F.substring("line", F.length("line") - size + stop + 1, size))
+    return F.xxhash64(by_word, size, begin, stop, left, right)
+
+
+def _halves() -> Column:
+    """The two halves of a line in the layout of its own size and in that of one more, by characters and by words."""
+    sizes = [(F.lit(by_word), n + more) for by_word, n in ((False, F.length("line")), (True, _n_words())) for more in (0, 1)]
+    return F.array(*[_keyed(by_word, size, begin, stop) for by_word, size in sizes for half in [F.shiftright(size, 1)]
+                     for begin, stop in ((F.lit(0), half), (half, size))])
 
 
 def _parts() -> Column:
     """The deleted stretch ``span`` in up to ``PARTS`` spans of about equal length."""
-    size, begin, width = F.col("span.size"), F.col("span.begin"), F.col("span.stop") - F.col("span.begin")
+    by_word, size, begin, width = F.col("span.by_word"), F.col("span.size"), F.col("span.begin"), F.col("span.stop") - F.col("span.begin")
     n = F.least(F.lit(PARTS), width)
     edge = lambda i: (begin + F.floor(i * width / n)).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: _keyed(size, edge(i), edge(i + 1)))
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: _keyed(by_word, size, edge(i), edge(i + 1)))
 
 
-def _keyed(size: Column, begin: Column, stop: Column) -> Column:
-    return F.struct(_remainder(size, begin, stop).alias("key"), F.struct(size.alias("size"), begin.alias("begin"), stop.alias("stop")).alias("span"))
+def _keyed(by_word: Column, size: Column, begin: Column, stop: Column) -> Column:
+    span = F.struct(by_word.alias("by_word"), size.alias("size"), begin.alias("begin"), stop.alias("stop"))
+    return F.struct(_remainder(by_word, size, begin, stop).alias("key"), span.alias("span"))
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -62,47 +83,53 @@ def _shared(keys: DataFrame) -> DataFrame:
     return _small(cut_lineage(held, "shared-remainders"))
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """``id, n`` of the first occurrence of each line that has an earlier line one edit away."""
-    shared = _shared(lines.select("h1", F.explode(F.array(*[_remainder(*half) for half in _halves()])).alias("key")))
-    keyed = lines.select("*", F.inline(F.array(*[_keyed(*half) for half in _halves()])))
+def near_repeats(lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+    """``id, n`` of the first occurrence of each line that has an earlier line one character or one word
+    away. A changed word counts in lines of ``min_words`` or more words, if it and its blank have at
+    most ``max_edits`` characters."""
+    shared = _shared(lines.select("h1", F.explode(_outer_words()).alias("key")))
+    alike = lines.select("*", F.explode(_outer_words()).alias("key")).join(shared, "key")
+    alike = cut_lineage(alike.groupBy("h1", "h2").agg(F.min(F.struct("id", "n", "line")).alias("at")).select("h1", "h2", "at.*"), "alike-lines")
+    keyed = alike.select("*", F.inline(_halves())).where(~F.col("span.by_word") | (F.col("span.size") >= min_words))
+    word = F.get(F.split("line", " "), F.col("span.begin"))
+    fits = ~F.col("span.by_word") | (_n_words() < F.col("span.size")) | (F.length(word) < max_edits)
     found = None
     while True:
-        first = keyed.join(shared, "key").groupBy("h1", "h2", "span", "key").agg(F.min(F.struct("id", "n", "line")).alias("at"))
-        held = cut_lineage(first.select("h1", "h2", "span", "key", "at.*"), "near-lines")
-        single = held.where("span.stop - span.begin = 1")
+        held = cut_lineage(keyed.join(_shared(keyed.select("h1", "key")), "key"), "near-lines")
+        single = held.where("span.stop - span.begin = 1").where(fits)
         earliest = single.groupBy("key").agg(F.min(F.struct("id", "n", "line")).alias("first"))
-        later = single.join(earliest, "key").where(
-            (F.struct("id", "n") > F.struct("first.id", "first.n")) & (F.levenshtein("line", "first.line", 1) >= 0)).select("id", "n")
+        apart = F.when(F.col("span.by_word"), F.levenshtein("line", "first.line", max_edits)).otherwise(F.levenshtein("line", "first.line", 1))
+        later = single.join(earliest, "key").where((F.struct("id", "n") > F.struct("first.id", "first.n")) & (apart >= 0)).select("id", "n")
         found = later if found is None else found.union(later)
         open_ = held.where("span.stop - span.begin > 1")
         if open_.isEmpty():
             return found.distinct()
         keyed = open_.select("h1", "h2", "id", "n", "line", F.inline(_parts()))
-        shared = _shared(keyed.select("h1", "key"))
 
 
-def repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int, min_words: int, max_edits: int) -> DataFrame:
     """``id, gone``: the numbers of the lines to remove from each document."""
     lines = split_lines(docs, min_chars)
     counts = lines.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min(F.struct("id", "n")).alias("first"))
     repeated = _small(cut_lineage(counts.where("copies > 1").select("h1", "h2", "first"), "repeated-lines"))
     copies = lines.join(repeated, ["h1", "h2"]).where(F.struct("id", "n") > F.col("first")).select("id", "n")
-    gone = cut_lineage(copies.union(near_repeats(lines)), "lines-to-remove")
+    gone = cut_lineage(copies.union(near_repeats(lines, min_words, max_edits)), "lines-to-remove")
     per_document = gone.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("gone"))
     return F.broadcast(per_document) if gone.count() <= BROADCAST_ROWS else per_document
 
 
 def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 20,
-                        counts: bool = False) -> DataFrame:
+                        min_words: int = 8, max_edits: int = 32, counts: bool = False) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier line or is one inserted, deleted or
-    replaced character away from one. Documents are ordered by id, lines by place.
+    replaced character away from one; in lines of ``min_words`` or more words also one such word, if the
+    edit takes at most ``max_edits`` characters. Documents are ordered by id, lines by place.
 
     Lines under ``min_chars`` characters (headings, list marks, empty lines) stay. A text of which
     nothing is left becomes empty; null texts stay null, and rows without an id stay whole. Rows
     that repeat an id count as one document. With ``counts`` the columns ``n_lines`` and
     ``n_removed`` follow those of ``docs``, which then must not have them."""
-    found = repeated_lines(docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")), min_chars)
+    found = repeated_lines(docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")),
+                           min_chars, min_words, max_edits)
     others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column]).alias("others")]
     cut = docs.select(F.col(f"`{id_column}`").alias("id"), F.split(F.col(f"`{text_column}`"), "\n").alias("lines"), *others)
     joined = cut.join(found, "id", "left").select("lines", "others", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"))

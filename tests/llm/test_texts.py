@@ -71,6 +71,12 @@ def near(a, b):
     return len(long_) - len(short) == 1 and any(long_[:k] + long_[k + 1:] == short for k in range(len(long_)))
 
 
+def one_word(a, b, min_words=8):
+    a, b = sorted((a.split(" "), b.split(" ")), key=len)
+    same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return len(b) >= min_words and len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
+
+
 def test_repeated_lines_against_all_pairs(spark):
     pick = random.Random(5)
     stock = ["".join(pick.choice("ab é") for _ in range(pick.choice([4, 5, 9, 33, 100]))) for _ in range(25)]
@@ -83,7 +89,7 @@ def test_repeated_lines_against_all_pairs(spark):
     for i, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if i is None or len(line) < 4 or not any(near(line, s) for s in seen):
+            if i is None or len(line) < 4 or not any(near(line, s) or one_word(line, s) for s in seen):
                 kept.append(line)
             if i is not None and len(line) >= 4:
                 seen.append(line)
@@ -92,6 +98,29 @@ def test_repeated_lines_against_all_pairs(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(df, min_chars=4).collect()} == want
 
 
+def test_lines_with_one_changed_word(spark):
+    line = "one two three four five six seven eight nine"
+    rows = [(1, line), (2, line.replace("five", "hundred")), (3, line.replace("one ", "")), (4, line + " ten"), (5, line.replace("two", "2").replace("six", "6")),
+            (6, line.replace("nine", "x" * 40)), (7, "lines of few words stay here"), (8, "lines of few words remain here"), (9, line.replace("two three", "twothree"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in lines.drop_repeated_lines(df).where("text <> ''").collect()} == {1, 5, 6, 7, 8}
+    assert {r.doc_id for r in lines.drop_repeated_lines(df, min_words=5, max_edits=50).where("text <> ''").collect()} == {1, 5, 7}
+
+
+def test_changed_words_against_all_pairs(spark):
+    pick = random.Random(6)
+    stock = [[pick.choice(["a", "bc", "déf", ""]) for _ in range(pick.choice([2, 3, 9, 70]))] for _ in range(12)]
+
+    def changed(words):
+        k, new = pick.randrange(len(words)), pick.choice([[], ["new"], ["a", "x"], ["other"]])
+        return " ".join(words[:k] + new + words[k + 1:])
+    rows = [(i, changed(pick.choice(stock))) for i in range(150)]
+    rows = [(i, t) for i, t in rows if len(t) >= 3]
+    want = {i for k, (i, t) in enumerate(rows) if not any(near(t, s) or one_word(t, s, 3) for _, s in rows[:k])}
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=3, min_words=3)
+    assert {r.doc_id for r in got.where("text <> ''").collect()} == want
+
+
 def test_simhash_links_against_all_pairs(spark, docs):
     pick = random.Random(2)
     words = [f"w{i}" for i in range(300)]

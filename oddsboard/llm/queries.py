@@ -89,12 +89,12 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_and_decoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document with byte-pair ranks, decodes the ids and gives digests of both."""
-    return round_trip(table(spark, base, "documents"))
+    return round_trip(table(spark, base, "documents")).drop("ids")
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
-    """Digests of the ids and of the decoded bytes of ``docs`` under the multilingual vocabulary."""
+    """The token ids of ``docs`` under the multilingual vocabulary, with digests of them and of the decoded bytes."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

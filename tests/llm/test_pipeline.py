@@ -5,6 +5,9 @@ import random
 import corpus_pipeline
 import pytest
 
+from oddsboard.llm import byte_pairs
+from oddsboard.llm.queries import vocabulary
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id string, gone int, code int, lines string, n int"
 
 
@@ -53,6 +56,8 @@ def test_whole_run(spark, corpus):
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert good.keys() <= rows.keys() and not junk.keys() & rows.keys() and 301 not in rows
     assert all(rows[i].n_tokens > 0 for i in good)
+    ranks = {i: t for t, i in byte_pairs.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken")).items()}
+    assert all(b"".join(ranks[t] for t in rows[i].ids).decode() == good[i] for i in good)
 
 
 def test_tables_without_rows(spark, tmp_path):

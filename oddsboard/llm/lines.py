@@ -23,10 +23,10 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``id, n, line`` and two independent hashes of every line with ``min_chars`` or more characters."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """``id, n, line`` and two independent hashes of every line that is not empty."""
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return lines.where(F.length("line") >= min_chars).select(
+    return lines.where("line <> ''").select(
         "id", "n", "line", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
@@ -109,22 +109,22 @@ def near_repeats(lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int, min_words: int, max_edits: int) -> DataFrame:
     """``id, gone``: the numbers of the lines to remove from each document."""
-    lines = split_lines(docs, min_chars)
+    lines = split_lines(docs)
     counts = lines.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min(F.struct("id", "n")).alias("first"))
     repeated = _small(cut_lineage(counts.where("copies > 1").select("h1", "h2", "first"), "repeated-lines"))
     copies = lines.join(repeated, ["h1", "h2"]).where(F.struct("id", "n") > F.col("first")).select("id", "n")
-    gone = cut_lineage(copies.union(near_repeats(lines, min_words, max_edits)), "lines-to-remove")
+    gone = cut_lineage(copies.union(near_repeats(lines.where(F.length("line") >= min_chars), min_words, max_edits)), "lines-to-remove")
     per_document = gone.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("gone"))
     return F.broadcast(per_document) if gone.count() <= BROADCAST_ROWS else per_document
 
 
 def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 20,
                         min_words: int = 8, max_edits: int = 32, counts: bool = False) -> DataFrame:
-    """``docs`` with every line removed that repeats an earlier line or is one inserted, deleted or
-    replaced character away from one; in lines of ``min_words`` or more words also one such word, if the
-    edit takes at most ``max_edits`` characters. Documents are ordered by id, lines by place.
+    """``docs`` with every line removed that repeats an earlier line or, from ``min_chars`` characters on, is
+    one inserted, deleted or replaced character away from one; in lines of ``min_words`` or more words also
+    one such word, if the edit takes at most ``max_edits`` characters. Documents are ordered by id, lines by place.
 
-    Lines under ``min_chars`` characters (headings, list marks, empty lines) stay. A text of which
+    Empty lines stay. A text of which
     nothing is left becomes empty; null texts stay null, and rows without an id stay whole. Rows
     that repeat an id count as one document. With ``counts`` the columns ``n_lines`` and
     ``n_removed`` follow those of ``docs``, which then must not have them."""

@@ -89,15 +89,21 @@ def test_repeated_lines_against_all_pairs(spark):
     for i, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if i is None or len(line) < 4 or not any(near(line, s) or one_word(line, s) for s in seen):
+            alike = [s for s in seen if s == line or min(len(s), len(line)) >= 4 and (near(line, s) or one_word(line, s))]
+            if i is None or not line or not alike:
                 kept.append(line)
-            if i is not None and len(line) >= 4:
+            if i is not None and line:
                 seen.append(line)
         want[i] = None if text is None else "\n".join(kept)
     df = spark.createDataFrame(rows, "doc_id long, text string, gone int")
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(df, min_chars=4).collect()} == want
 
 
+def test_short_lines_repeat_exactly(spark):
+    df = spark.createDataFrame([(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, "-\n-")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(df).collect()} == {1: "Menu\n\nHome", 2: "\nHomes", 3: "-"}
+
+
 def test_lines_with_one_changed_word(spark):
     line = "one two three four five six seven eight nine"
     rows = [(1, line), (2, line.replace("five", "hundred")), (3, line.replace("one ", "")), (4, line + " ten"), (5, line.replace("two", "2").replace("six", "6")),

@@ -22,7 +22,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+#: Characters of an account number by country; other countries may end at any word.
+_IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _CONTEXT = {
@@ -44,6 +49,23 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits. Capitals and numbers that follow one do not belong to
+    it, so it ends at its country's length or else at the last word end that the digits confirm."""
+    floor = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < floor:
+            continue
+        ends = [i + 1 for i, c in enumerate(m[1]) if c != " "]
+        length = _IBAN_LENGTHS.get(m[1][:2])
+        for n in range(len(ends), 14, -1) if length is None else [length] if length <= len(ends) else []:
+            stop = m.start() + ends[n - 1]
+            if not (text[stop:stop + 1].isalnum() or text[stop:stop + 1] == "_") and mod97(text[m.start():stop].replace(" ", "")):
+                floor = stop
+                yield m.start(), stop
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost matches of local part, ``@`` and a domain with a dot, found from each ``@``."""
     floor, at = 0, text.find("@")
@@ -66,7 +88,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     found += [(*m.span(), "card") for m in _CARD.finditer(text) if 12 <= len(d := digits(m[0])) <= 19 and luhn(d)]
     found += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
     taken = sorted((a, b) for a, b, _ in found)
-    extra = [(*m.span(), "iban") for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    extra = [(a, b, "iban") for a, b in _ibans(text)]
     extra += [(*m.span(), kind) for kind, rx in (("ssn", _SSN), ("national_phone", _NATIONAL)) for m in rx.finditer(text)]
     out = []
     for a, b, kind in found + [x for x in extra if x[2] == "iban" or not any(s < x[1] and x[0] < e for s, e in taken)]:

@@ -163,6 +163,12 @@ def test_personal_data(spark, docs):
     assert personal_data.redact(spark.createDataFrame([(1, "to a@b.cd now")], "doc_id long, text string")).first().text == "to <email> now"
 
 
+@pytest.mark.parametrize("text", ["DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "NR12 DE89 3704 0044 0532 0130 00 2024", "DE89370400440532013000 EUR 50"])
+def test_account_numbers_among_capitals(text):  # a published sample number, the rest made up for the test
+    found = [text[a:b].replace(" ", "") for a, b, kind, _ in personal_data.find_spans(text) if kind == "iban"]
+    assert found == ["DE89370400440532013000"]
+
+
 def test_languages_and_quality(spark, docs):
     pick = random.Random(1)
     stems = {"xx": ["tion", "ing", "the", "er"], "yy": ["ung", "sch", "ein", "der"]}

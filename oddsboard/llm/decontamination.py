@@ -96,34 +96,32 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "do
     ``items`` whose passages occur, as sorted distinct strings.
 
     Null and empty texts have no words. Items without text or words never occur; of items that share
-    an id one mention is given; items without an id count as hits but are not named. With a
-    benchmark of several blocks, rows that repeat an id are reported once."""
+    an id one mention is given; items without an id count as hits but are not named. Rows
+    pass through the blocks of a large benchmark one after another, so each is reported, whatever its id."""
     kind = docs.schema[id_column].dataType.simpleString()
 
-    def scan(windows: Windows) -> Callable:
+    def scan(windows: Windows, more: bool) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, 1):
                 starts, hit, real, found = windows.search(part.column(1))
-                spans = []
+                earlier = part.num_columns > 2
+                spans = part.column(3).to_pylist() if earlier else [[] for _ in found]
                 for k in range(part.num_rows):
                     own = np.flatnonzero(np.diff(np.r_[0, hit[starts[k]:starts[k + 1]].astype(np.int8), 0])) if found[k] else []
-                    spans.append([{"first": int(a), "stop": int(b)} for a, b in zip(own[::2], own[1::2], strict=True)])
-                names = [sorted({windows.items[i] for i in f if windows.items[i] is not None}) for f in found]
+                    spans[k] = sorted([*spans[k], *({"first": int(a), "stop": int(b)} for a, b in zip(own[::2], own[1::2], strict=True))], key=lambda s: s["first"])
+                known = part.column(4).to_pylist() if earlier else [[] for _ in found]
+                names = [sorted({*old, *(windows.items[i] for i in f if windows.items[i] is not None)}) for old, f in zip(known, found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sums(real.astype(np.int64), starts)),
+                    [*part.columns[:1 + more], pa.array(sums(real.astype(np.int64), starts)),
                      pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())]))), pa.array(names, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items"])
+                    ["doc_id", *["text"] * more, "n_words", "spans", "items"])
         return run
 
-    schema = f"doc_id {kind}, n_words long, spans array<struct<first:long,stop:long>>, items array<string>"
-    texts = docs.select(id_column, text_column)
-    found = [texts.mapInArrow(scan(w), schema) for w in _blocks(benchmark, item_column, item_text_column, window)]
-    if len(found) == 1:
-        rows = found[0]
-    else:
-        rows = reduce(DataFrame.union, found).groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    blocks = _blocks(benchmark, item_column, item_text_column, window)
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    for k, windows in enumerate(blocks, 1):
+        text = "text string, " if k < len(blocks) else ""
+        rows = rows.mapInArrow(scan(windows, bool(text)), f"doc_id {kind}, {text}n_words long, spans array<struct<first:long,stop:long>>, items array<string>")
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
         lambda seen, s: F.struct(F.greatest(seen.end, s.stop).alias("end"),

@@ -155,6 +155,14 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.remove_passages(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_rows_of_one_id_under_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 8)
+    bench = spark.createDataFrame([("a", "red fox"), ("b", "fox runs"), ("c", "blue sky"), ("d", "old tree")], "item_id string, text string")
+    df = spark.createDataFrame([(1, "a red fox runs"), (1, "blue sky"), (None, "old tree"), (None, "none")], "doc_id long, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(df, bench).collect()]
+    assert sorted(got, key=str) == sorted([(1, 4, 3, ["a", "b"]), (1, 2, 2, ["c"]), (None, 2, 2, ["d"]), (None, 1, 0, [])], key=str)
+
+
 def test_personal_data(spark, docs):
     text = "mail a.b@x.org, host 10.0.0.256 or 10.0.0.1, card 4111 1111 1111 1111, iban GB82 WEST 1234 5698 7654 32"  # made up for the test
     kinds = [(k, text[a:b]) for a, b, k, _ in personal_data.find_spans(text)]

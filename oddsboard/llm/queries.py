@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm import byte_pairs, decontamination, embeddings, languages, lines, personal_data, quality, simhash, token_counts, token_store
+from oddsboard.llm import (alignment, archives, byte_pairs, decontamination, embeddings, languages, lines, personal_data, quality, ranking, simhash,
+                           token_counts, token_store)
 from oddsboard.session import fresh_location
 
 
@@ -87,6 +88,26 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Writes all pages to new WARC archives and reports the records that are read back from them."""
+    path = fresh_location(spark, "archives")
+    archives.write_archives(table(spark, base, "pages"), path)
+    return archives.read_archives(spark, path, payloads=False).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def aligned_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """Aligns the tokens of a byte-level and of a sentencepiece vocabulary in every document."""
+    found = alignment.align_tokenizers(table(spark, base, "documents"), vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", *alignment.NUMBERS, digest.alias("groups_sha256"))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranking.search(table(spark, base, "documents"), table(spark, base, "benchmark"), top=10)
+
+
 def encoded_and_decoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document with byte-pair ranks, decodes the ids and gives digests of both."""
     return round_trip(table(spark, base, "documents")).drop("ids")

@@ -31,6 +31,7 @@ FREQUENT = 1 << 20
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _SIMPLE = re.compile(r" ?\S+")
 _JOINED = 2_000  # pieces encoded in one call
+_SLICE_BYTES = 3 << 20  # of text aligned at once; token ids take several times the room of their text
 
 _LETTER, _SIGN, _WHITE, _WIDE = 1, 2, 3, 4
 #: Kind of each byte of a text: ASCII letter or digit, visible sign, white space or control, part of a wider character.
@@ -83,7 +84,7 @@ class Aligner:
         crossing = re.compile(rf"[^{BLANK}]{BLANK}|\n|[A-Za-z0-9À-ÿ][!-/:-@\[-`{{-~]")
         #: No token goes on over a blank, a line end, or from a letter to a sign, so texts may be cut there.
         self.divisible = model.is_byte(model.piece_to_id("<0x0A>")) and not any(map(crossing.search, plain))
-        self.cache = BoundedCache(self.align, 150_000)
+        self.cache = BoundedCache(self.align, 120_000)
 
     def _links(self, text: str, bounds: list[int]) -> list[bytes] | None:
         """The links within ``text``, which begins with a blank, between each two bounds; None if the tokens
@@ -256,7 +257,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizer_json, piece_model)
-        for part in slices(batches, 1):
+        for part in slices(batches, 1, _SLICE_BYTES):
             starts, codes, distinct = pieces(part.column(1), aligner.divisible)
             found = aligner.cache.get_all(distinct)
             links = np.frombuffer(b"".join(found), dtype="<i8")

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsboard.llm.batches import slices, worker_cache
+from oddsboard.llm.batches import BoundedCache, slices, worker_cache
 from oddsboard.llm.pretokens import byte_level_pieces
 from oddsboard.session import fresh_location
 
@@ -85,19 +85,14 @@ def encode_documents(docs: DataFrame, rank_file: bytes, *, id_column: str = "doc
             yield _rows(rows)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(rank_file), {}
+        encoder = _encoder(rank_file)
+        known = BoundedCache(lambda words: [np.array(encoder(w.decode()), dtype="<u4").tobytes() for w in words])
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
                 sizes, data = _unpack(row["data"])
                 ends = np.cumsum(sizes).tolist()
-                out = []
-                for a, b in zip([0, *ends], ends, strict=False):
-                    word = data[a:b]
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = known[word] = np.array(encoder(word.decode()), dtype="<u4").tobytes()
-                    out.append(ids)
+                out = known.get_all([data[a:b] for a, b in zip([0, *ends], ends, strict=False)])
                 rows.append({**row, "data": _pack(np.array([len(i) // 4 for i in out]), b"".join(out))})
             yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 
@@ -126,9 +121,10 @@ def encode_documents(docs: DataFrame, rank_file: bytes, *, id_column: str = "doc
                          "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(tokens), pa.int32()))})
 
     texts = docs.select(F.spark_partition_id().alias("part"), F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    spark, name = docs.sparkSession, f"word_lists_{uuid.uuid4().hex}"
+    spark, name = docs.sparkSession, f"word_lists_{uuid.uuid4().hex}"  # only tables can be bucketed
     texts.mapInArrow(cut, _ROW).write.bucketBy(n_buckets, "block").option("path", fresh_location(spark, "word-lists")).saveAsTable(name)
     pieces = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay and are what is read
     encoded = pieces.where("bucket >= 0").select("block", "bucket", "data").repartition(n_buckets, "bucket").mapInArrow(
         encode, "block long, bucket int, data binary")
     return pieces.where("bucket < 0").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")

@@ -172,8 +172,27 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
 
 def keep_one(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` without the rows whose id is not the smallest of its component, all columns unchanged.
-    Rows without an id stay."""
-    gone = near_duplicates(docs, id_column=id_column, text_column=text_column, shingle=shingle, bits=bits).where(
-        "doc_id <> component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(gone, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one row of each component, all columns unchanged: the one with the smallest id.
+
+    Of rows that repeat this id one stays. Rows without an id go where a row with one is linked to them;
+    else one row stays of those with the same fingerprint."""
+    found = cut_lineage(near_duplicates(docs, id_column=id_column, text_column=text_column, shingle=shingle, bits=bits), "components")
+    ident = F.col(f"`{id_column}`")
+    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    kept = docs.join(gone, ident.cast("long") == F.col("_gone"), "left_anti")
+    heads = found.where("doc_id <=> component_id")
+    repeated = cut_lineage(heads.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty() and found.where("doc_id is null").isEmpty():
+        return kept
+    # A row number tells these few apart, so they are written with it once.
+    again = docs.join(repeated.select(F.col("doc_id").alias("_again")), ident.cast("long") == F.col("_again"), "left_semi")
+    odd = cut_lineage(again.union(docs.where(ident.isNull())).select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), ident.cast("long").alias("id"), F.monotonically_increasing_id().alias("place")), "repeated-rows")
+    codes = odd.select("place", F.col(f"row.`{text_column}`").alias("text"))
+    codes = fingerprints(codes, id_column="place", shingle=shingle).withColumnRenamed("doc_id", "place")
+    linked = found.where("doc_id is null and component_id is not null").select("code").distinct()
+    first = odd.select("id", "place").join(codes, "place").join(linked.withColumn("linked", F.lit(True)), "code", "left")
+    first = first.where("id is not null or linked is null").groupBy("id", F.when(F.col("id").isNull(), F.col("code"))).agg(F.min("place").alias("place"))
+    single = odd.join(first.select("place"), "place", "left_semi").select("row.*")
+    others = kept.where(ident.isNotNull()).join(repeated.select(F.col("doc_id").alias("_again")), ident.cast("long") == F.col("_again"), "left_anti")
+    return others.union(single)

@@ -67,4 +67,4 @@ def test_tables_without_rows(spark, tmp_path):
 
 def test_nulls_in_every_column(spark, tmp_path):
     write_tables(spark, str(tmp_path), [(None, None), (None, "one text"), (1, None), (1, None), (2, "one text"), (2, "one text")], [(None, None, None)], [(None, None)])
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} >= {None, 1, 2}
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 2]

@@ -209,3 +209,13 @@ def test_empty_tables(spark, docs, tmp_path):
 
 def test_fingerprint_of_no_words():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \t") == 0
+
+
+def test_one_row_stays_of_each_group(spark):
+    text = "one two three four five six"
+    rows = [(1, text, "a"), (1, text, "a"), (1, "another text of its own", "b"), (2, text, "c"), (None, text, "d"), (3, "alone here for once", "e"),
+            (None, "no id at all", "f"), (None, "no id at all", "g"), (None, None, "h")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, code string")
+    got = sorted(simhash.keep_one(df).collect(), key=lambda r: (r.doc_id or 9, r.text or ""))
+    assert [r.doc_id for r in got] == [1, 3, None, None] and [r.text for r in got[1:]] == ["alone here for once", None, "no id at all"]
+    assert df.columns == simhash.keep_one(df).columns

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsboard.operators.ranking import average_rank, join_back
+from oddsboard.operators.ranking import average_rank, join_back, range_splits, running_counts
 
 # Players per position that a 12-team league starts: the replacement player is the next one.
 STARTERS_PER_POSITION = {"QB": 12, "RB": 24, "WR": 24, "TE": 12, "K": 12, "D/ST": 12}
@@ -24,16 +24,13 @@ def replacement_levels(board: DataFrame, levels: Mapping[str, int], value: str =
     first one outside the starters), or the lowest score when the position has fewer players.
     A player listed more than once in a run counts once, with the best score.
 
-    Ranks are taken over counts per distinct score, so each position is reduced to its
-    distinct values before any window."""
+    Players are counted per distinct score, and the counts added up in ranges of scores."""
     wanted = F.create_map(*[x for p, k in sorted(levels.items()) for x in (F.lit(p), F.lit(k))])
     counts = (board.where(F.col(value).isNotNull() & F.col("position").isNotNull())
               .groupBy("run_id", "position", "player", "team").agg(F.max(value).alias(value))
               .groupBy("run_id", "position", value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy("run_id", "position").orderBy(F.col(value).desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("run_id", "position", value, F.sum("_c").over(w).alias("_so_far"),
-                           F.element_at(wanted, F.col("position")).alias("_k"))
+    ranked = running_counts(counts, ["run_id", "position"], value, range_splits(board, value), "_so_far",
+                            descending=True).withColumn("_k", F.element_at(wanted, F.col("position")))
     # The replacement has the first score at which more players are counted than start; without one, the lowest.
     beyond = ranked.where(F.col("_so_far") > F.col("_k"))
     return (ranked.groupBy("run_id", "position").agg(F.min(value).alias("_lowest"))

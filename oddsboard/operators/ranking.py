@@ -4,7 +4,8 @@ to hold a whole run.
 A plain window partitioned by run sorts each run in one task, which caps parallelism at the
 number of runs and puts a hot run on a single executor. Here the rows are first counted per
 distinct value (a map-side combined aggregate), the running totals are taken over those
-counts, and the ranks are joined back to the rows.
+counts, and the ranks are joined back to the rows. Values that are nearly all distinct, such as
+scores, are also split into ranges, so that the totals of one group are taken in many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,33 @@ from pyspark.sql import functions as F
 from oddsboard.session import cut_lineage
 
 
+def range_splits(df: DataFrame, value: str) -> list:
+    """Values that cut the rows of ``df`` into ranges of about equal size, one per shuffle partition."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n < 2:
+        return []
+    found = df.agg(F.percentile_approx(value, [i / n for i in range(1, n)], 20 * n)).first()[0]
+    return sorted(set(found or []))
+
+
+def running_counts(counts: DataFrame, by: Sequence[str], value: str, splits: Sequence, out: str,
+                   descending: bool = False) -> DataFrame:
+    """``counts`` (``_c`` rows per ``by`` and distinct ``value``, none NULL) with ``out``: how many rows of
+    the group come up to and with each value.
+
+    The values of a group are dealt out into the ranges between ``splits``. They are summed inside their
+    range, and each range is shifted by the rows of the ranges before it, so no task sees a whole group."""
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    below = F.size(F.filter(F.array(*map(F.lit, splits)), lambda s: s < F.col(value))) if splits else F.lit(0)
+    ranged = counts.withColumn("_range", -below if descending else below)
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*by, "_range").agg(F.sum("_c").alias("_n")).select(
+        *by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*by, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_in", F.sum("_c").over(inside))
+    return local.join(offsets, [*by, "_range"]).select(*counts.columns, (F.col("_off") + F.col("_in")).alias(out))
+
+
 def value_ranks(df: DataFrame, by: Sequence[str], value: str, out: str,
                 descending: bool = False) -> DataFrame:
     """One row per distinct ``by`` and non-NULL ``value`` with its average rank ``out``.
@@ -28,9 +56,8 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str, out: str,
     for c in by:
         keep = keep & F.col(c).isNotNull()
     counts = df.where(keep).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(*by, value, (F.sum("_c").over(w) - (F.col("_c") - 1) / 2.0).alias(out))
+    upto = running_counts(counts, by, value, range_splits(df, value), "_t", descending)
+    return upto.select(*by, value, (F.col("_t") - (F.col("_c") - 1) / 2.0).alias(out))
 
 
 def join_back(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left",

@@ -97,14 +97,10 @@ def top_k_by_group(df: DataFrame, by: str, value: str, k: int, out: str = "pos_r
     """Rows whose competition rank (1 + rows of the group with a greater value) is at most
     ``k``; ties at the edge are all kept. NULL group is a group of its own.
 
-    Ranks are taken over counts per distinct value, then only the qualifying values are
-    joined back, so no group is sorted whole in one task."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(by).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = counts.select(by, value, (F.sum("_c").over(w) - F.col("_c") + 1).cast("bigint").alias(out)).where(
-        F.col(out) <= k)
-    from oddsboard.operators.ranking import join_back
-    return join_back(df, ranks, [by, value], "inner")
+    Every task passes on only the rows that can still be among the first, so no group is sorted
+    whole in one task. Rows without a value are not ranked."""
+    place = F.rank().over(Window.partitionBy(by).orderBy(F.col(value).desc()))
+    return df.where(F.col(value).isNotNull()).withColumn(out, place.cast("bigint")).where(F.col(out) <= k)
 
 
 def draft_board(history: DataFrame, cols: Sequence[str], search: str | None = None,

@@ -128,6 +128,11 @@ def first_adp_rows(adp: DataFrame, roster: DataFrame) -> DataFrame:
     return adp.join(first, ["date", "run_id", "index"], "left_semi").select(*adp.columns)
 
 
+def known_players(adp: DataFrame, roster: DataFrame) -> DataFrame:
+    """The directory without projections: its first ADP row per roster id, which projections never change."""
+    return player_directory(enrich_with_roster(adp.withColumn("player", strip_periods(F.col("player"))), roster))
+
+
 def player_directory(summary: DataFrame) -> DataFrame:
     """The first summary row per ``gsis_id`` (all rows without an id collapse to one), first in
     order of date, run_id, index, then the other columns ascending with NULLs first.

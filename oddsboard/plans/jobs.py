@@ -122,8 +122,11 @@ def directory(spark: SparkSession, base: str) -> DataFrame:
     """The first summary row per roster id. The summary is built only for the ADP rows that come
     first for some id, as a match with the roster does not depend on the projections."""
     adp, roster = adp_history(spark, base), scan_roster(spark, base)
-    first = H.first_adp_rows(adp, roster)
-    return H.player_directory(H.build_summary(first, projection_history(spark, base), roster))
+    first = cut_lineage(H.first_adp_rows(adp, roster), "first-rows")
+    days = [r[0] for r in first.select("date").distinct().collect()]  # at most one per day of the season
+    lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
+    history = H.build_projection_history(lines.where(F.col("date").isin(days)), proj.where(F.col("date").isin(days))).rows
+    return H.player_directory(H.build_summary(first, history, roster))
 
 
 def roster_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -293,14 +296,19 @@ def trend_points(spark: SparkSession, base: str, player: str | None = None,
 
 
 def picker_names(spark: SparkSession, base: str) -> DataFrame:
-    return views.player_choices(cut_lineage(directory(spark, base), "directory"))
+    """The picker's names. Draft positions and the roster decide them, so nothing else is read."""
+    return views.player_choices(_known_players(spark, base))
+
+
+def _known_players(spark: SparkSession, base: str) -> DataFrame:
+    return cut_lineage(H.known_players(adp_history(spark, base), scan_roster(spark, base)), "known-players")
 
 
 def player_id_lookup(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:
     """The roster ids behind a picker name; without a name, the picker's first choice.
 
-    The directory holds one row per roster id; it is written once and read by both steps."""
-    names = cut_lineage(directory(spark, base), "directory")
+    The table of known players holds one row per roster id; it is written once and read by both steps."""
+    names = _known_players(spark, base)
     if player is None:
         first = views.player_choices(names).orderBy("choice_no").select("player").first()
         player = "" if first is None else first[0]
@@ -314,9 +322,9 @@ def draft_value(spark: SparkSession, base: str) -> DataFrame:
     its gap to the ADP position rank."""
     adp_rows = _read(spark, base, "adp_rows")
     day = latest_adp_date(adp_rows)
-    adp = H.build_adp_history(_on_date(adp_rows, day)).rows
+    adp = H.build_adp_history(_on_date(adp_rows, day), in_place).rows
     proj = H.build_projection_history(_on_date(_read(spark, base, "book_lines"), day),
-                                      _on_date(_read(spark, base, "projection_rows"), day)).rows
+                                      _on_date(_read(spark, base, "projection_rows"), day), in_place).rows
     rows = cut_lineage(H.build_summary(adp, proj, scan_roster(spark, base)), "newest-summary")
     ranked = average_rank(rows, ["position"], "vegas_projections_l1", "value_rank", descending=True)
     return ranked.select("run_id", "index", "player", "team", "position", "adp", "position_rank", "proj_run_id",

@@ -1,10 +1,13 @@
 """Incremental, restartable loading of the ADP history in landing order (without a stream).
 
-Each call takes the rows that landed after the last recorded mark, in slices of about
+Each call takes the rows that landed since the last recorded mark, in slices of about
 ``batch_rows`` rows cut at full hours of ``loaded_at``, and handles each
 slice like a stream micro-batch: land the raw rows, rebuild the touched runs, merge them
 into the history by run. After a slice is merged its mark is appended to the progress
 table; a stop between the merge and the mark only repeats an idempotent slice.
+
+The mark is the last instant that was read, and how many rows it had. An hour may still be filling,
+and more rows may land in the same instant, so the next call reads on from that instant, inclusive.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from pyspark.sql import types as T
 from oddsboard.sources.history import path_exists
 from oddsboard.streaming.maintain import adp_history_batch
 
-PROGRESS = T.StructType([T.StructField("slice_no", T.LongType()), T.StructField("mark", T.TimestampNTZType())])
+PROGRESS = T.StructType([T.StructField("slice_no", T.LongType()), T.StructField("mark", T.TimestampNTZType()),
+                         T.StructField("at_mark", T.LongType())])
 
 
-def _progress(spark: SparkSession, location: str) -> tuple[int, object]:
+def _progress(spark: SparkSession, location: str) -> tuple[int, dt.datetime | None, int]:
+    """Number of the last slice, the instant up to which it read, and the rows of that instant."""
     path = f"{location.rstrip('/')}/_progress"
     if not path_exists(spark, path):
-        return 0, None
-    last = spark.read.schema(PROGRESS).parquet(path).agg(F.max("slice_no"), F.max("mark")).first()
-    return (last[0] or 0), last[1]
+        return 0, None, 0
+    last = spark.read.schema(PROGRESS).parquet(path).orderBy(F.desc("slice_no")).first()
+    return last.slice_no, last.mark, last.at_mark or 0
 
 
 def _slice_end(pending: DataFrame, batch_rows: int) -> dt.datetime | None:
@@ -48,13 +53,18 @@ def load_adp_increments(adp_rows: DataFrame, location: str, batch_rows: int = 50
     handle = adp_history_batch(location)
     done_slices = 0
     while max_slices is None or done_slices < max_slices:
-        slice_no, mark = _progress(spark, location)
-        pending = adp_rows if mark is None else adp_rows.where(F.col("loaded_at") > F.lit(mark))
+        slice_no, mark, at_mark = _progress(spark, location)
+        landed = F.col("loaded_at").cast("timestamp_ntz")
+        pending = adp_rows if mark is None else adp_rows.where(landed >= F.lit(mark))
+        if mark is not None and pending.where(landed == F.lit(mark)).count() <= at_mark:
+            pending = pending.where(landed > F.lit(mark))
         head = _slice_end(pending, batch_rows)
         if head is None:
             return True
-        handle(pending.where(F.col("loaded_at") <= F.lit(head)), slice_no + 1)
-        spark.createDataFrame([(slice_no + 1, head)], PROGRESS).write.mode("append").parquet(
+        last = pending.where(landed <= F.lit(head)).agg(F.max(landed)).first()[0]
+        seen = pending.where(landed == F.lit(last)).count()  # before reading them: rows that land meanwhile are read again
+        handle(pending.where(landed <= F.lit(last)), slice_no + 1)
+        spark.createDataFrame([(slice_no + 1, last, seen)], PROGRESS).write.mode("append").parquet(
             f"{location.rstrip('/')}/_progress")
         done_slices += 1
     return False

@@ -66,6 +66,20 @@ def test_resumed_load_matches_full_build(spark):
     assert _rows(read_history(spark, location, "nfl_adp")) == _rows(build_adp_history(everything).rows)
 
 
+def test_resumed_load_takes_rows_of_an_hour_already_loaded(spark):
+    run1, run2, late, _ = adp_input(spark)
+    soon = lambda df: df.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 5 minutes"))
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = run1
+    for more in (None, soon(late), soon(run2)):  # later in the hour, then within the last instant that was read
+        rows = rows if more is None else rows.unionByName(more)
+        assert load_adp_increments(rows, location, batch_rows=2)
+        assert _rows(read_history(spark, location, "nfl_adp")) == _rows(build_adp_history(rows).rows)
+    slices = spark.read.parquet(f"{location}/_progress").count()
+    assert load_adp_increments(rows, location, batch_rows=2)  # nothing new, so nothing is done
+    assert spark.read.parquet(f"{location}/_progress").count() == slices
+
+
 def test_projection_snapshots_match_full_build(spark):
     lines = b.lines(spark, [("Quinn Able", "Pass_Yards", "O 4200.5"), ("W.R. Baker", "Rec_Yards", "O 1100.5")])
     proj = b.projections(spark, [("Quinn Able", "Buf", "QB", {"pass_yards": 4000}),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsboard.functions.text import upper_team
+from oddsboard.operators.cleaning import small_table
 
 SITE_KEYS = ("player", "team", "position")
 
@@ -68,3 +69,40 @@ def link_players(site_players: DataFrame, book_lines: DataFrame, roster: DataFra
         *SITE_KEYS, F.coalesce("book_names", F.array().cast("array<string>")).alias("book_names"),
         F.when(F.col("_best._n") == 1, F.col("_best._id")).alias("gsis_id"),
         F.coalesce(F.col("_best._n"), F.lit(0)).alias("candidates"))
+
+
+def _shortened(name: Column) -> Column:
+    """``name`` itself and ``name`` without each of its characters in turn."""
+    without = F.transform(F.sequence(F.lit(1), F.length(name)),
+                          lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    return F.array_distinct(F.concat(F.array(name), F.when(F.length(name) > 0, without).otherwise(F.array().cast("array<string>"))))
+
+
+def one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether ``a`` becomes ``b`` by inserting, dropping or replacing one character, or by exchanging two neighbours."""
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))) == b)
+    distance = F.levenshtein(a, b)
+    return (distance == 1) | ((distance == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
+def link_typed_names(names: DataFrame, roster: DataFrame, typed: str = "typed") -> DataFrame:
+    """``names`` with ``candidates`` and ``gsis_id``: the roster rows that a typed name can mean, and the id if
+    it is one row only.
+
+    A name means the roster rows with this name key. If there are none, it means those whose key is one
+    typing error away: a character too many, missing or wrong, or two exchanged. Such names agree once a
+    character is left out of either, so only names that share a shortened form are compared, never all
+    pairs. ``typed`` is compared as it is; NULL and names that nothing is close to have 0 candidates."""
+    known = roster.select("gsis_id", F.col("display_name")).join(keyed_names(roster, "display_name"), F.col("display_name") == F.col("name"))
+    known = small_table(known.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.count("*").alias("_n"), F.min("gsis_id").alias("_id")))
+    wanted = names.select(F.col(typed).alias("_typed")).where(F.col(typed).isNotNull()).distinct()
+    exact = wanted.join(known, F.col("_typed") == F.col("name_key")).select("_typed", "_n", "_id")
+    open_ = wanted.join(known, F.col("_typed") == F.col("name_key"), "left_anti")
+    forms = known.select("*", F.explode(_shortened(F.col("name_key"))).alias("_form"))
+    close = (open_.select("_typed", F.explode(_shortened(F.col("_typed"))).alias("_form")).join(forms, "_form")
+             .select("_typed", "name_key", "_n", "_id").distinct().where(one_edit_apart(F.col("name_key"), F.col("_typed")))
+             .groupBy("_typed").agg(F.sum("_n").alias("_n"), F.min("_id").alias("_id")))
+    found = exact.unionByName(close)
+    return names.join(found, F.col(typed) == F.col("_typed"), "left").select(
+        *[F.col(f"`{c}`") for c in names.columns], F.coalesce("_n", F.lit(0)).alias("candidates"), F.when(F.col("_n") == 1, F.col("_id")).alias("gsis_id"))

@@ -42,7 +42,7 @@ def trim_white_space(c):
 def adp_history_from_pages(pages: DataFrame) -> Build:
     """Ranked ADP snapshots of the captured ADP pages: runs with an uneven page or an
     unreadable ADP (after trimming) give no rows; the rest are numbered by page and row."""
-    rows, uneven = even_adp_rows(pages)
+    rows, uneven = even_adp_rows(pages, any_build=True)
     rows = rows.withColumn("adp_text", trim_white_space(F.col("adp_text")))
     bad_value = refused_runs(rows, ~is_plain_decimal(F.col("adp_text")), "bad_adp_value")
     refused = small_table(bad_value.unionByName(uneven))
@@ -60,7 +60,7 @@ def projection_history_from_pages(pages: DataFrame) -> Build:
     cards = extract_line_cards(pages)
     values = cards.select("run_id", "date", "player", stat_name(F.col("stat")).alias("stat"),
                           read_decimal(F.col("value_text")).alias("value"))
-    rows, uneven = even_projection_rows(pages)
+    rows, uneven = even_projection_rows(pages, any_build=True)
     rows = rows.select("page_id", "row_no", "run_id", "date", "player", "team", "position",
                        *[trim_white_space(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
     bad = None

@@ -8,21 +8,29 @@ and a retried task reads the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oddsboard.schemas import HISTORY_SCHEMAS
-from oddsboard.session import cut_lineage
+from oddsboard.session import cut_lineage, fresh_location
 
 
 def history_path(location: str, history: str) -> str:
     return f"{location.rstrip('/')}/{history}"
 
 
+def hadoop_file(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_file(spark, path)
     return fs.exists(hpath)
 
 
@@ -63,37 +71,66 @@ def merge_snapshot_runs(df: DataFrame, location: str, history: str,
     ``run_id, date``) loses its stored rows and gets the new ones; all other runs stay,
     including other runs of the same dates.
 
-    Only the dates the touched runs belong to are rewritten. The merged rows of those dates
-    are checkpointed before the overwrite, so the write never reads the partitions it
-    replaces, and each date partition is swapped whole."""
-    spark = df.sparkSession
+    Only the dates the touched runs belong to are rewritten, each swapped whole. A merge that was
+    stopped is finished by the next one."""
+    spark, path = df.sparkSession, history_path(location, history)
     new = cut_lineage(_columns(df, history))
     touched = new.select("run_id", "date")
     if remove_runs is not None:
         touched = touched.unionByName(remove_runs.select("run_id", "date"))
     touched = touched.distinct()
+    finish_swaps(spark, path)
     stored = read_history(spark, location, history)
     merged = new
     if stored is not None:
         keep = (stored.join(touched.select("date").distinct(), "date", "left_semi")
                 .join(touched.select("run_id").distinct(), "run_id", "left_anti"))
-        merged = cut_lineage(keep.unionByName(new))
-        emptied = touched.select("date").distinct().join(merged.select("date").distinct(), "date", "left_anti")
-        _clear_dates(spark, location, history, [r[0] for r in emptied.collect()])
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(history_path(location, history)))
+        merged = keep.unionByName(new)
+    swap_dates(merged, [r[0] for r in touched.select("date").distinct().collect()], path)
     return new
 
 
-def _clear_dates(spark: SparkSession, location: str, history: str, dates) -> None:
-    """Empty the date partitions a merge leaves without rows (all their runs withdrawn), by
-    overwriting each with an empty frame of the history's columns."""
-    schema = HISTORY_SCHEMAS[history]
-    rest = [f for f in schema.fields if f.name != "date"]
-    from pyspark.sql import types as T
-    empty = spark.createDataFrame([], T.StructType(rest))
+_SWAP = "copy string, dates array<date>"
+
+
+def swap_dates(rows: DataFrame, dates: list[dt.date], path: str) -> None:
+    """Make ``rows`` all that the table at ``path`` holds of ``dates``; rows of other dates must not be among them.
+
+    An overwrite removes a date's folder before the new one takes its place, so a stop in between would lose
+    the date. The rows are therefore written to the shared folder first and noted beside the table until the
+    overwrite has ended; :func:`finish_swaps` repeats one that was cut short."""
+    spark = rows.sparkSession
+    copy, note = fresh_location(spark, "swap"), f"{path}_swaps/{uuid.uuid4().hex}"
+    rows.write.parquet(copy)
+    spark.createDataFrame([(copy, dates)], _SWAP).coalesce(1).write.parquet(f"{note}/begun")
+    _overwrite(spark, copy, dates, path)
+    spark.createDataFrame([(copy, dates)], _SWAP).coalesce(1).write.parquet(f"{note}/ended")
+    hadoop_file(spark, note)[0].delete(hadoop_file(spark, note)[1], True)  # the note made above
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Repeat every overwrite of the table at ``path`` that was noted and has not ended."""
+    fs, notes = hadoop_file(spark, f"{path}_swaps")
+    if not fs.exists(notes):
+        return
+    for entry in fs.listStatus(notes):
+        note = entry.getPath().toString()
+        if path_exists(spark, f"{note}/begun/_SUCCESS") and not path_exists(spark, f"{note}/ended/_SUCCESS"):
+            swap = spark.read.schema(_SWAP).parquet(f"{note}/begun")
+            copy, dates = swap.first()
+            _overwrite(spark, copy, dates, path)
+            swap.write.mode("overwrite").parquet(f"{note}/ended")
+
+
+def _overwrite(spark: SparkSession, copy: str, dates: list[dt.date], path: str) -> None:
+    """Swap in the dates of a written copy, and empty those of ``dates`` that it has no rows of."""
+    rows = spark.read.parquet(copy)
+    present = {r[0] for r in rows.select("date").distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != "date"]))
     for day in dates:
-        empty.write.mode("overwrite").parquet(f"{history_path(location, history)}/date={day.isoformat()}")
+        if day not in present and path_exists(spark, path):
+            empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
 def rows_per_run(rows: DataFrame, history: str, count_name: str) -> DataFrame:

@@ -3,7 +3,7 @@ and adds nothing. Every page, name and number here is made up for the tests."""
 
 import datetime as dt
 
-from oddsboard.operators.extraction import (element_text, extract_adp_rows, extract_line_cards,
+from oddsboard.operators.extraction import (element_text, extract_adp_rows, extract_board_rows, extract_line_cards,
                                             extract_projection_rows)
 from oddsboard.plans.refresh import adp_history_from_pages
 from oddsboard.presets import ADP_CELL, BOARD_PLAYER, BOARD_POSITION, BOARD_TEAM, PROJECTION_CELLS, SITE_STAT_ORDER
@@ -121,3 +121,22 @@ def test_refresh_from_captured_pages(spark, data_dir):
     assert read_history(spark, history, "nfl_adp").count() == appended.count()
     refused = {(r["run_id"], r["history"], r["reason"]) for r in refused_capture_runs(spark, base).collect()}
     assert (2026090901, "nfl_adp", "malformed_page") in refused
+
+
+def test_pages_of_any_build(spark):
+    stats = lambda i: {"player": f"P{i}", "team": "Brk", "position": "RB"} | {s: str(10 * i + k) for k, s in enumerate(PROJECTION_CELLS)}
+    rename = lambda html, name: html.replace("jsx-5150417326", name)
+    decoy = _tag(("div", "old-1 table--cell sortedAscending adp tar sortable", None), "99")  # a cell left over from another build
+    pages = pages_frame(spark, [
+        (1, "adp", None, 1, decoy + rename(board_page(adp_rows(3)), "jsx-7")),
+        (1, "projections", None, 1, rename(board_page([stats(i) for i in range(4)]), "css-b")),
+        (2, "adp", None, 1, rename(board_page(adp_rows(4), drop_team_at=2), "jsx-8")),  # refuses run 2's adp pages only
+        (2, "projections", None, 1, board_page([stats(5)])),
+        (3, "adp", None, 1, "<p>no rows</p>")])
+    rows, bad = extract_board_rows(pages)
+    got = sorted((r.run_id, r.source, r.site_build, r.row_no, r.player, r.adp_text, r.rec_tds) for r in rows.collect())
+    want = [(1, "adp", "jsx-7", i, f"Player {i} O'Neil", f"{i}.5", None) for i in range(3)]
+    want += [(1, "projections", "css-b", i, f"P{i}", None, stats(i)["rec_tds"]) for i in range(4)]
+    assert got == want + [(2, "projections", "jsx-5150417326", 0, "P5", None, stats(5)["rec_tds"])]
+    assert [(r.run_id, r.source) for r in bad.collect()] == [(2, "adp")]
+    assert adp_history_from_pages(pages.where("run_id = 1")).rows.count() == 3  # refreshes survive a new build too

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsboard.operators.movement import forecast_positions, lead_lag, line_periods
-from oddsboard.operators.names import link_players, name_key
+from oddsboard.operators.names import link_players, link_typed_names, name_key
 from oddsboard.plans import market
 from tests import builders
 
@@ -39,6 +39,23 @@ def test_links_prefer_position_then_team(spark):
                    "Cy Dorn": ([], None, 2), "No One": ([], None, 0), "..": ([], None, 0)}
 
 
+def test_typed_names_against_all_pairs(spark):
+    rng = random.Random(9)
+    names = sorted({"".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(60)})
+    roster = builders.roster(spark, [(n, "BRK", "WR", f"id-{n}") for n in names] + [("aabbc", "OKV", "RB", "twin"), ("aabbc", "OKV", "WR", "twin2")])
+    known = [(n, f"id-{n}") for n in names] + [("aabbc", "twin"), ("aabbc", "twin2")]
+
+    def edits(name):
+        cuts = [(name[:i], name[i:]) for i in range(len(name) + 1)]
+        yield from (a + b[1:] for a, b in cuts if b)
+        yield from (a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1)
+        yield from (a + c + rest for a, b in cuts for c in "abcx" for rest in (b, b[1:]))
+    typed = names + ["".join(rng.choices("abcx", k=rng.randint(0, 6))) for _ in range(150)] + ["", None]
+    for r in link_typed_names(spark.createDataFrame([(t,) for t in typed], "typed string"), roster).collect():
+        found = [i for n, i in known if n == r.typed] or [i for n, i in known if r.typed is not None and r.typed in set(edits(n))]
+        assert (r.candidates, r.gsis_id) == (len(found), found[0] if len(found) == 1 else None), r
+
+
 def test_line_periods(spark):
     a = {1: 5.5, 2: 5.5, 3: 0.0, 4: 5.5, 5: 6.5, 7: 6.5}  # run 3 shows no line, run 6 not the player
     b = {r: 1.0 for r in range(1, 9)}                      # listed to the end

@@ -1,12 +1,17 @@
 """History writes: append doubles on a rerun, replacing dates and merging runs are idempotent."""
 
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oddsboard.plans import jobs
+from oddsboard.plans.histories import build_adp_history
+from oddsboard.sources import history
 from oddsboard.sources.history import (append_snapshot, merge_snapshot_runs, read_history,
                                        replace_snapshot_dates)
+from tests import builders
 
 
 def _fresh():
@@ -63,6 +68,26 @@ def test_merge_runs_replaces_whole_runs_only(spark, data_dir):
     assert read_history(spark, location, "nfl_adp").where(F.col("date") == single).count() == 0
 
 
+def test_a_merge_stopped_in_the_overwrite_loses_no_run(spark, monkeypatch):
+    keys = ("run_id", "index", "player", "date")
+    rows = build_adp_history(builders.adp(spark, [("A", "T", "RB", "1")], run_id=1).unionByName(
+        builders.adp(spark, [("B", "T", "RB", "2")], run_id=2, start_id=4000))).rows
+    location, overwrite = _fresh(), history._overwrite
+    merge_snapshot_runs(rows, location, "nfl_adp")
+
+    def stop(spark, copy, dates, path):
+        for day in dates:
+            shutil.rmtree(f"{path}/date={day}")  # as Spark does before it moves the new folder in
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(history, "_overwrite", stop)
+    with pytest.raises(RuntimeError):
+        merge_snapshot_runs(rows.where("run_id = 1"), location, "nfl_adp")
+    monkeypatch.setattr(history, "_overwrite", overwrite)
+    for _ in range(2):
+        merge_snapshot_runs(rows.where("run_id = 1"), location, "nfl_adp")
+        assert sorted(read_history(spark, location, "nfl_adp").select(*keys).collect()) == sorted(rows.select(*keys).collect())
+
+
 def test_write_histories_merge_is_idempotent(spark, data_dir):
     from oddsboard.plans.refresh import write_histories
     location = _fresh()

@@ -23,11 +23,23 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def split_lines(docs: DataFrame) -> DataFrame:
-    """``id, n, line`` and two independent hashes of every line that is not empty."""
+def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``id, n`` and two independent hashes of every line that is not empty, with the hashes of its
+    :func:`outer words <_outer_words>`, which lines of fewer than ``min_chars`` characters lack.
+
+    Texts are split and hashed once; what finds the lines to remove reads these numbers."""
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return lines.where("line <> ''").select(
-        "id", "n", "line", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
+    hashes = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
+    return _outer_words(lines.where("line <> ''").select("id", "n", "line", *hashes), min_chars)
+
+
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (rows ``h1, h2, id, n``) with the text of each line."""
+    places = wanted.groupBy("id").agg(F.collect_list(F.struct("n", "h1", "h2")).alias("places"))
+    places = F.broadcast(places) if wanted.count() <= BROADCAST_ROWS else places
+    found = docs.select("id", F.split("text", "\n").alias("lines")).join(places, "id").select("id", "lines", F.inline("places"))
+    texts = found.select("h1", "h2", "id", "n", F.get("lines", F.col("n")).alias("line"))
+    return texts.where((F.xxhash64("line") == F.col("h1")) & (F.xxhash64(F.lit(1), "line") == F.col("h2")))  # ids may repeat
 
 
 def _n_words() -> Column:
@@ -40,13 +52,21 @@ def _words(count: Column) -> Column:
     return F.call_function("substring_index", F.col("line"), F.lit(" "), count)
 
 
-def _outer_words() -> Column:
-    """Hashes of the first and of the last half of a line's words, in the layout of its own number of
-    words and in that of one more. The middle word is in neither half, so an edited blank, which
-    touches the words on both sides, leaves one half whole, as does any other single edit."""
-    sizes = [_n_words(), _n_words() + 1]
-    return F.array(*[F.xxhash64(size, F.lit(last), _words(part)) for size in sizes for half in [F.shiftright(size, 1)]
-                     for last, part in ((False, half), (True, F.least(half + 1 - size, F.lit(0))))])
+def _outer_words(lines: DataFrame, min_chars: int) -> DataFrame:
+    """``lines`` with ``outer`` in place of the text: hashes of the first and of the last half of a line's
+    words, in the layout of its own number of words and in that of one more. The middle word is in neither
+    half, so an edited blank, which touches the words on both sides, leaves one half whole, as does any
+    other single edit. The two layouts share a half, which is cut once."""
+    sized = lines.withColumn("size", F.when(F.length("line") >= min_chars, _n_words()))
+    half, odd = F.shiftright("size", 1), F.col("size") % 2 == 1
+    cut = lambda count: F.when(F.col("size").isNotNull(), F.xxhash64(_words(count)))
+    halves = sized.select("id", "n", "h1", "h2", "size", odd.alias("odd"), cut(half).alias("first"), cut(-half).alias("last"),
+                          cut(F.when(odd, half + 1).otherwise(F.least(1 - half, F.lit(0)))).alias("other"))
+    own, more = F.col("size"), F.col("size") + 1
+    keys = F.array(F.xxhash64(own, F.lit(False), "first"), F.xxhash64(more, F.lit(True), "last"),
+                   F.xxhash64(own, F.lit(True), F.when(F.col("odd"), F.col("last")).otherwise(F.col("other"))),
+                   F.xxhash64(more, F.lit(False), F.when(F.col("odd"), F.col("other")).otherwise(F.col("first"))))
+    return halves.select("id", "n", "h1", "h2", F.when(F.col("size").isNotNull(), keys).alias("outer"))
 
 
 def _remainder(by_word: Column, size: Column, begin: Column, stop: Column) -> Column:
@@ -83,13 +103,13 @@ def _shared(keys: DataFrame) -> DataFrame:
     return _small(cut_lineage(held, "shared-remainders"))
 
 
-def near_repeats(lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+def near_repeats(docs: DataFrame, lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """``id, n`` of the first occurrence of each line that has an earlier line one character or one word
     away. A changed word counts in lines of ``min_words`` or more words, if it and its blank have at
     most ``max_edits`` characters."""
-    shared = _shared(lines.select("h1", F.explode(_outer_words()).alias("key")))
-    alike = lines.select("*", F.explode(_outer_words()).alias("key")).join(shared, "key")
-    alike = cut_lineage(alike.groupBy("h1", "h2").agg(F.min(F.struct("id", "n", "line")).alias("at")).select("h1", "h2", "at.*"), "alike-lines")
+    outer = lines.select("h1", "h2", "id", "n", F.explode("outer").alias("key"))
+    alike = outer.join(_shared(outer.select("h1", "key")), "key").groupBy("h1", "h2").agg(F.min(F.struct("id", "n")).alias("at"))
+    alike = cut_lineage(line_texts(docs, cut_lineage(alike.select("h1", "h2", "at.*"), "alike-places")), "alike-lines")
     keyed = alike.select("*", F.inline(_halves())).where(~F.col("span.by_word") | (F.col("span.size") >= min_words))
     word = F.get(F.split("line", " "), F.col("span.begin"))
     fits = ~F.col("span.by_word") | (_n_words() < F.col("span.size")) | (F.length(word) < max_edits)
@@ -109,11 +129,11 @@ def near_repeats(lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int, min_words: int, max_edits: int) -> DataFrame:
     """``id, gone``: the numbers of the lines to remove from each document."""
-    lines = split_lines(docs)
+    lines = cut_lineage(hashed_lines(docs, min_chars), "hashed-lines")
     counts = lines.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min(F.struct("id", "n")).alias("first"))
     repeated = _small(cut_lineage(counts.where("copies > 1").select("h1", "h2", "first"), "repeated-lines"))
     copies = lines.join(repeated, ["h1", "h2"]).where(F.struct("id", "n") > F.col("first")).select("id", "n")
-    gone = cut_lineage(copies.union(near_repeats(lines.where(F.length("line") >= min_chars), min_words, max_edits)), "lines-to-remove")
+    gone = cut_lineage(copies.union(near_repeats(docs, lines, min_words, max_edits)), "lines-to-remove")
     per_document = gone.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("gone"))
     return F.broadcast(per_document) if gone.count() <= BROADCAST_ROWS else per_document
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,13 @@ def blend_sources(wide: DataFrame, projections: DataFrame) -> DataFrame:
         "proj_row_id", "run_id", *BLEND_STAT_ORDER)
 
 
-def attach_blend(projections: DataFrame, blended: DataFrame) -> DataFrame:
+def attach_blend(projections: DataFrame, blended: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Left join of every projection (with its site scores) to the blended rows of the same
     run, player, team and position (NULL equals NULL), adding ``*_dk`` and the vegas scores.
 
     k projection rows sharing those keys in one run give k times k rows, as the key join
-    defines; players without lines keep NULL ``*_dk`` and vegas scores."""
+    defines; players without lines keep NULL ``*_dk`` and vegas scores. The columns ``keep`` of the
+    projections come last."""
     left = score_leagues(projections, "espn_projections").alias("l")
     right = score_leagues(blended, "vegas_projections").alias("r")
     cond = None
@@ -60,4 +63,5 @@ def attach_blend(projections: DataFrame, blended: DataFrame) -> DataFrame:
         F.col("l.date").alias("date"),
         F.col("l.espn_projections_l1"), F.col("l.espn_projections_l2"),
         *[F.col(f"r.{s}").alias(f"{s}_dk") for s in BLEND_STAT_ORDER],
-        F.col("r.vegas_projections_l1"), F.col("r.vegas_projections_l2"))
+        F.col("r.vegas_projections_l1"), F.col("r.vegas_projections_l2"),
+        *[F.col(f"l.{c}") for c in keep])

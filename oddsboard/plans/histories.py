@@ -14,7 +14,8 @@ from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_val
                                           refused_adp_value_runs, refused_projection_value_runs,
                                           typed_adp)
 from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
-from oddsboard.operators.ranking import ordinal_within, with_run_ranks
+from oddsboard.operators.ranking import join_back, ordinal_within, with_run_ranks
+from oddsboard.operators.repair import repair_lines, repair_projections
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER
 from oddsboard.schemas import ADP_HISTORY_COLUMNS, PROJECTION_HISTORY_COLUMNS
 from oddsboard.session import cut_lineage
@@ -90,6 +91,19 @@ def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame,
                                    refused_projection_value_runs(projection_rows), keep)
 
 
+def repair_projection_history(book_lines: DataFrame, projection_rows: DataFrame) -> DataFrame:
+    """The projection history without refused runs: what a run failed to read is taken from the latest earlier
+    run that could read it. ``carried_lines`` and ``carried_stats`` count those values in each row. Rows of
+    runs that read everything equal those of :func:`build_projection_history`."""
+    projections = repair_projections(projection_rows)
+    lines = cut_lineage(repair_lines(book_lines, projections.select("run_id", "player")), "repaired-lines")
+    carried = join_back(projections, lines.select("run_id", "player", "carried_lines"), ["run_id", "player"]).fillna(0, ["carried_lines"])
+    carried = cut_lineage(carried, "repaired-projections")
+    blended = blend_matched(match_lines(lines, carried))
+    counts = ["carried_lines", "carried_stats"]
+    return attach_blend(carried, blended, counts).select(*PROJECTION_HISTORY_COLUMNS, *counts)
+
+
 def join_adp_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:
     """Every ADP history row paired with each projection history row of equal period-free
     player, team, position and date (NULL equals NULL, any run of that date), or NULLs."""
@@ -133,14 +147,14 @@ def known_players(adp: DataFrame, roster: DataFrame) -> DataFrame:
     return player_directory(enrich_with_roster(adp.withColumn("player", strip_periods(F.col("player"))), roster))
 
 
-def player_directory(summary: DataFrame) -> DataFrame:
-    """The first summary row per ``gsis_id`` (all rows without an id collapse to one), first in
+def player_directory(summary: DataFrame, daily: bool = False) -> DataFrame:
+    """The first summary row per ``gsis_id``, or with ``daily`` per date and ``gsis_id`` (all rows without an id collapse to one), first in
     order of date, run_id, index, then the other columns ascending with NULLs first.
 
     A ``min`` over a struct of the ordering columns is a combinable aggregate, so even the
     large group of rows without an id is reduced map-side instead of being sorted in one task."""
     cols = summary.columns
     order = ["date", "run_id", "index"] + [c for c in cols if c not in ("date", "run_id", "index", "gsis_id")]
-    first = summary.groupBy("gsis_id").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+    first = summary.groupBy(*(["date"] if daily else []), "gsis_id").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
     return first.select(*[F.col(f"_first.{c}").alias(c) if c != "gsis_id" else F.col("gsis_id") for c in cols])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsboard.functions.text import nth_token, read_decimal
-from oddsboard.operators import movement, names
+from oddsboard.operators import drafts, movement, names, tiers
 from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_values, refused_adp_value_runs,
                                           refused_projection_value_runs, small_table, typed_adp, typed_projections)
 from oddsboard.operators.pivot import repeated_line_runs
@@ -86,6 +86,18 @@ def draft_sheets(spark: SparkSession, base: str) -> DataFrame:
     return ranked.select("league_id", *keys, "score", "position_rank", "book_stats", "adp")
 
 
+def draft_tiers(spark: SparkSession, base: str) -> DataFrame:
+    """Every league's draft sheet in tiers of similar players per position."""
+    sheet = cut_lineage(draft_sheets(spark, base).select("league_id", *names.SITE_KEYS, "score"), "draft-sheets")
+    return tiers.score_tiers(sheet, ["league_id", "position"], "score")
+
+
+def simulated_drafts(spark: SparkSession, base: str) -> DataFrame:
+    """Every league's draft from every seat, by the sportsbook's numbers against draft positions."""
+    sheet = draft_sheets(spark, base).select("league_id", *names.SITE_KEYS, "score", "adp")
+    return drafts.simulate_drafts(cut_lineage(sheet, "draft-sheets"))
+
+
 def book_leads_market(spark: SparkSession, base: str) -> DataFrame:
     """Whether changes of the sportsbook-blended points come before changes of draft position."""
     history = build_projection_history(read_table(spark, base, "book_lines"),

@@ -1,15 +1,14 @@
 """Benchmark decontamination: finds and removes benchmark passages in training texts.
 
 The normalised word n-grams of all benchmark items form a hash set that every worker holds. A
-document's windows are looked up by a rolling hash, and each hit is verified word by word.
-A benchmark above ``ITEM_BYTES`` is searched in several blocks of items, each below that size."""
+document's windows are looked up by their hash, and each hit is verified word by word. A benchmark
+of more than ``BLOCK_WORDS`` words is searched in several blocks of items, one after another; what each
+finds is written before the next is built, so neither the driver nor a task holds more than one."""
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsboard.llm.batches import coded, filled, slices, sums
+from oddsboard.session import cut_lineage
 
-ITEM_BYTES = 32 << 20
+BLOCK_WORDS = 4_000_000
 WINDOW = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -32,31 +32,46 @@ def words(texts: pa.Array) -> pa.Array:
 
 
 class Windows:
-    """The windows of some benchmark items: ``window`` consecutive words, or the whole of a shorter item."""
+    """The windows of some benchmark items: ``window`` consecutive words, or the whole of a shorter item.
+
+    They are kept as sorted hashes with the place of one occurrence each, about 20 bytes a word."""
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
         self.items = [i for i, _ in items]
-        starts, codes, distinct = coded(words(pa.array([t for _, t in items], pa.string())))
-        self.vocabulary = distinct
-        blank = pc.index(distinct, "").as_py()
-        self.owners: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for k in range(len(items)):
-            own = codes[starts[k]:starts[k + 1]].astype(np.int64)
-            if not len(own) or own[0] == blank:
-                continue
-            length = min(window, len(own))
-            for i in range(len(own) - length + 1):
-                self.owners[length][own[i:i + length].tobytes()].add(k)
-        self.owners = {n: dict(w) for n, w in self.owners.items()}
-        self.hashes = {n: np.sort(self._hash(np.array([np.frombuffer(k, np.int64) for k in w]))) for n, w in self.owners.items()}
+        starts, codes, self.vocabulary = coded(words(pa.array([t for _, t in items], pa.string())))
+        self.codes = codes
+        sizes = np.diff(starts)
+        blank = pc.index(self.vocabulary, "").as_py()
+        lengths = np.where(codes[starts[:-1]] == blank, 0, np.minimum(sizes, window))
+        item = np.repeat(np.arange(len(items), dtype=np.int32), sizes)
+        room = np.repeat(starts[1:], sizes) - np.arange(len(codes))
+        self.tables = {int(n): self._table(np.flatnonzero((lengths[item] == n) & (room >= n)), int(n), item)
+                       for n in np.unique(lengths) if n}
 
     @staticmethod
-    def _hash(rows: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(rows), dtype=np.uint64)
-        for column in rows.T:
-            out = out * _BASE + column.astype(np.uint64) + np.uint64(1)
+    def _hash(codes: np.ndarray, at: np.ndarray, length: int, base: np.uint64) -> np.ndarray:
+        out = np.zeros(len(at), dtype=np.uint64)
+        for j in range(length):
+            out = out * base + codes[at + j].astype(np.uint64) + np.uint64(1)
         return out
 
+    def _table(self, at: np.ndarray, length: int, item: np.ndarray) -> tuple:
+        """Hash base, distinct hashes, a place of each, and the items of each as offsets and numbers."""
+        base = _BASE
+        while True:
+            hashes = self._hash(self.codes, at, length, base)
+            order = np.argsort(hashes, kind="stable")
+            hashes, placed = hashes[order], at[order]
+            new = np.r_[True, hashes[1:] != hashes[:-1]]
+            first = placed[new]
+            same = first[np.cumsum(new) - 1]
+            if all((self.codes[placed + j] == self.codes[same + j]).all() for j in range(length)):
+                break
+            base = base * _BASE + np.uint64(2)  # two windows share a hash: take another one
+        owners = item[placed]
+        distinct = new | np.r_[True, owners[1:] != owners[:-1]]
+        return base, hashes[new], first, np.r_[np.flatnonzero(new[distinct]), distinct.sum()], owners[distinct]
+
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set[int]]]:
         """Per text its word offsets and the items found; per word whether an occurrence covers it.
         A text without words has one empty word, which is never covered."""
@@ -67,27 +82,32 @@ class Windows:
         unknown = np.r_[0, np.cumsum(known < 0)]
         edges = np.zeros(len(known) + 1, dtype=np.int64)
         found: list[set[int]] = [set() for _ in range(len(texts))]
-        for length, owners in self.owners.items():
+        for length, (base, hashes, first, offsets, owners) in self.tables.items():
             at = np.arange(max(len(known) - length + 1, 0))
             at = at[(at + length <= ends[at]) & (unknown[at + length] == unknown[at])]
-            for some in np.array_split(at, len(at) // 500_000 + 1):
-                rows = known[some[:, None] + np.arange(length)]
-                hashes, table = self._hash(rows), self.hashes[length]
-                likely = table[np.minimum(np.searchsorted(table, hashes), len(table) - 1)] == hashes
-                for i, row in zip(some[likely], rows[likely], strict=True):
-                    if (own := owners.get(row.tobytes())) is not None:
-                        edges[i] += 1
-                        edges[i + length] -= 1
-                        found[int(np.searchsorted(starts, i, side="right")) - 1] |= own
+            hashed = self._hash(known, at, length, base)
+            slot = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
+            likely = hashes[slot] == hashed
+            at, slot = at[likely], slot[likely]
+            equal = np.ones(len(at), dtype=bool)
+            for j in range(length):
+                equal &= known[at + j] == self.codes[first[slot] + j]
+            at, slot = at[equal], slot[equal]
+            edges[at] += 1
+            edges[at + length] -= 1
+            for text, k in np.unique(np.stack([np.searchsorted(starts, at, side="right") - 1, slot]), axis=1).T:
+                found[text].update(owners[offsets[k]:offsets[k + 1]].tolist())
         return starts, np.cumsum(edges[:-1]) > 0, real, found
 
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str, window: int) -> list[Windows]:
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[tuple[Windows, bool]]:
+    """The items in blocks of about ``BLOCK_WORDS`` words, one at a time, each with whether another one follows."""
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // ITEM_BYTES + 1
+    size = items.agg(F.sum(F.size(F.split(F.lower("text"), NOT_WORD)).cast("long"))).first()[0] or 0
+    n = size // BLOCK_WORDS + 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(n))
-    return [Windows([(r.item, r.text) for r in items.where(block == k).toLocalIterator()], window) for k in range(n)]
+    for k in range(n):
+        yield Windows([(r.item, r.text) for r in items.where(block == k).collect()], window), k + 1 < n
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
@@ -117,11 +137,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "do
                     ["doc_id", *["text"] * more, "n_words", "spans", "items"])
         return run
 
-    blocks = _blocks(benchmark, item_column, item_text_column, window)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    for k, windows in enumerate(blocks, 1):
-        text = "text string, " if k < len(blocks) else ""
-        rows = rows.mapInArrow(scan(windows, bool(text)), f"doc_id {kind}, {text}n_words long, spans array<struct<first:long,stop:long>>, items array<string>")
+    for windows, more in _blocks(benchmark, item_column, item_text_column, window):
+        text = "text string, " if more else ""
+        rows = rows.mapInArrow(scan(windows, more), f"doc_id {kind}, {text}n_words long, spans array<struct<first:long,stop:long>>, items array<string>")
+        rows = cut_lineage(rows, "passages") if more else rows
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
         lambda seen, s: F.struct(F.greatest(seen.end, s.stop).alias("end"),
@@ -157,4 +177,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, *, text_column: str =
                     yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
         return run
 
-    return reduce(lambda df, w: df.mapInArrow(clean(w), docs.schema), _blocks(benchmark, item_column, item_text_column, window), docs)
+    rows = docs
+    for windows, more in _blocks(benchmark, item_column, item_text_column, window):
+        rows = rows.mapInArrow(clean(windows), docs.schema)
+        rows = cut_lineage(rows, "clean-texts") if more else rows
+    return rows

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,8 +156,31 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.remove_passages(docs, bench.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("base", [None, 1])  # with 1, windows of the same words in another order share a hash
+def test_benchmark_passages_against_all_windows(spark, monkeypatch, base):
+    if base:
+        monkeypatch.setattr(decontamination, "_BASE", np.uint64(base))
+    pick = random.Random(5)
+    text = lambda n: " ".join(pick.choice("abcd") for _ in range(n))
+    texts, items = [text(pick.randrange(60)) for _ in range(60)], [text(pick.randrange(9)) for _ in range(40)]
+    want = {}
+    for i, t in enumerate(texts):
+        own, hit, names = t.split(), set(), set()
+        for k, item in enumerate(items):
+            words = item.split()
+            n = min(5, len(words))
+            for w in {tuple(words[j:j + n]) for j in range(len(words) - n + 1)} if n else ():
+                at = [j for j in range(len(own) - n + 1) if tuple(own[j:j + n]) == w]
+                hit |= {j + d for j in at for d in range(n)}
+                names |= {str(k)} if at else set()
+        want[i] = (len(own), len(hit), sorted(names))
+    df, bench = (spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (texts, items))
+    got = decontamination.find_passages(df, bench, item_column="doc_id", window=5).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
+
+
 def test_rows_of_one_id_under_a_large_benchmark(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEM_BYTES", 8)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 2)
     bench = spark.createDataFrame([("a", "red fox"), ("b", "fox runs"), ("c", "blue sky"), ("d", "old tree")], "item_id string, text string")
     df = spark.createDataFrame([(1, "a red fox runs"), (1, "blue sky"), (None, "old tree"), (None, "none")], "doc_id long, text string")
     got = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(df, bench).collect()]

@@ -1,19 +1,19 @@
 """Token counts without encoding every word anew, and without shuffling words.
 
-Lookup has two tiers. The lengths of the corpus's most frequent words travel to every task as one
-small table; every other word is encoded where it occurs, and its length stays in a bounded cache
+Lookup has two tiers. The lengths of frequent words, found in a sample of the texts, travel to every
+task as one small table; every other word is encoded where it occurs, and its length stays in a bounded cache
 of the Python worker."""
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsboard.llm.batches import BoundedCache, filled, slices, sums, worker_cache
 from oddsboard.llm.pretokens import byte_level_pieces
@@ -32,19 +32,24 @@ def lengths(tokenizer_json: str, words: list[str]) -> list[int]:
     return [len(e) for e in held[key].encode_batch(words, add_special_tokens=False)]
 
 
-def frequent_words(docs: DataFrame, text_column: str = "text", keep: int = 30_000) -> list[str]:
-    """The ``keep`` most frequent pieces of all texts. Each batch reports its own most frequent ones,
-    so what is shuffled is bounded by the number of batches; no row is left out of the count."""
+def frequent_words(docs: DataFrame, text_column: str = "text", keep: int = 30_000, sample: int = 4_000) -> list[str]:
+    """The ``keep`` most frequent pieces of about ``sample`` texts drawn evenly from ``docs``.
+
+    They only decide which lengths are looked up and which are encoded, never a count, so a sample will
+    do: it bounds what reaches Spark's driver, and no word is shuffled."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
             distinct = pc.split_pattern(pc.replace_substring(filled(part.column(0)), "\n", " "), " ").flatten().dictionary_encode()
             n = np.bincount(distinct.indices.to_numpy(), minlength=len(distinct.dictionary))
-            top = np.flatnonzero(n > 1)
-            top = top[np.argsort(-n[top], kind="stable")[:keep // 4]]
+            top = np.argsort(-n, kind="stable")[:keep // 4]
             yield pa.RecordBatch.from_arrays([distinct.dictionary.take(pa.array(top)), pa.array(n[top])], ["word", "n"])
 
-    found = docs.select(text_column).mapInArrow(count, "word string, n long").where("length(word) between 1 and 64")
-    return [r.word for r in found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(keep).collect()]
+    share = sample / max(docs.count(), 1)
+    drawn = docs.select(text_column) if share >= 1 else docs.select(text_column).sample(share, seed=1)
+    total: Counter[str] = Counter()
+    for word, n in drawn.mapInArrow(count, "word string, n long").where("length(word) between 1 and 64").collect():
+        total[word] += n
+    return [w for w, _ in total.most_common(keep)]
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

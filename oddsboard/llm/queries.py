@@ -46,14 +46,14 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Finds personal data in every document: counts per kind and the list of spans."""
+    """Finds personal data in every document: counts per kind, the list of spans and their scores."""
     found = personal_data.find_personal_data(table(spark, base, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     amount = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     basic = F.filter("spans", lambda s: s.kind.isin(personal_data.KINDS[:4]))
     return found.select(
         "doc_id", *map(amount, personal_data.KINDS[:4]),
-        F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+        F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsboard.functions.text import nth_token, read_decimal, strip_periods, upper_team
-from oddsboard.operators import views
+from oddsboard.operators import matches, views
 from oddsboard.operators.blending import blend_sources as blend_rows
 from oddsboard.operators.blending import match_lines as match_rows
 from oddsboard.operators.cleaning import (cast_lenient_lines, cast_strict_adp, cast_strict_projections,
@@ -269,14 +269,31 @@ def top_players_by_position(spark: SparkSession, base: str, k: int = 12) -> Data
         "position", "player", "team", "vegas_projections_l1", "pos_rank")
 
 
-def _summary_for_player(spark: SparkSession, base: str, player: str) -> DataFrame:
-    """The summary rows of one cleaned name. Whole runs decide refusals and ranks; once those are
-    known, only the player's lines and projections are pivoted and joined."""
-    named = strip_periods(F.col("player")) == F.lit(player)
+def _projection_counts(spark: SparkSession, base: str, chosen: Column | None = None) -> DataFrame:
+    """Rows of the projection history per name, team, position and date, of the ``chosen`` players only.
+    Whole runs decide refusals."""
     lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
     refused = small_table(repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj)))
-    history = H.build_projection_history(drop_runs(lines.where(named), refused), drop_runs(proj.where(named), refused))
-    return H.build_summary(adp_history(spark, base).where(named), history.rows, scan_roster(spark, base))
+    if chosen is not None:
+        lines, proj = lines.where(chosen), proj.where(chosen)
+    return matches.projection_counts(lines, typed_projections(proj, refused))
+
+
+def compact_summary(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Writes the player summary with one row per draft position, what it meets beside it, to a new table
+    in the shared folder (or at ``location``), partitioned by date; returns that table."""
+    adp = adp_history(spark, base).withColumn("player", strip_periods(F.col("player")))
+    rows = matches.with_matches(adp, _projection_counts(spark, base), scan_roster(spark, base)).withColumn("summary_rows", matches.summary_rows())
+    path = location or fresh_location(spark, "compact-summary")
+    rows.write.partitionBy("date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _summary_for_player(spark: SparkSession, base: str, player: str) -> DataFrame:
+    """The draft positions of one cleaned name, as often as the summary holds them; projections are only counted."""
+    named = strip_periods(F.col("player")) == F.lit(player)
+    adp = adp_history(spark, base).where(named).withColumn("player", strip_periods(F.col("player")))
+    return matches.repeated(matches.with_matches(adp, _projection_counts(spark, base, named), scan_roster(spark, base)))
 
 
 def default_trend_player(spark: SparkSession, base: str) -> str:
@@ -391,31 +408,15 @@ def unmatched_players(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_rates(spark: SparkSession, base: str) -> DataFrame:
-    """Summary rows per date, and those without a projection or a roster id. The rows that each join
-    would give are counted per join key and multiplied, so no pair is built.
-
-    A projection row that the book has lines for meets every such row of its own run and player
-    in the projection history, hence the square."""
-    keys = ["player", "team", "position", "date"]
-    clean = strip_periods(F.col("player")).alias("player")
-    adp = _accepted_adp(spark, base).groupBy(clean, *keys[1:]).agg(F.count(F.lit(1)).alias("_adp"))
-    lines, proj = _read(spark, base, "book_lines"), _read(spark, base, "projection_rows")
-    refused = small_table(repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj)))
-    listed = lines.select("run_id", "player").distinct().withColumn("_listed", F.lit(True))
-    per_run = (typed_projections(proj, refused).groupBy("run_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
-               .join(listed, ["run_id", "player"], "left"))
-    projected = per_run.groupBy(clean, *keys[1:]).agg(
-        F.sum(F.when(F.col("_listed"), F.col("_n") * F.col("_n")).otherwise(F.col("_n"))).alias("_proj"))
-    same = adp["date"] == projected["date"]
-    for c in keys[:3]:
-        same = same & adp[c].eqNullSafe(projected[c])
-    matched = adp.join(projected, same, "left").select(*[adp[c] for c in keys], "_adp", "_proj")
-    known = H.enrich_with_roster(matched, scan_roster(spark, base))
-    rows = F.col("_adp") * F.coalesce("_proj", F.lit(1))
-    return known.groupBy("date").agg(
+    """Summary rows per date, and those without a projection or a roster id. Draft positions are counted per
+    join key and multiplied by what they meet, so no pair is built."""
+    adp = _accepted_adp(spark, base).groupBy(strip_periods(F.col("player")).alias("player"), *matches.KEY[1:]).agg(F.count(F.lit(1)).alias("_adp"))
+    met = matches.with_matches(adp, _projection_counts(spark, base), scan_roster(spark, base))
+    rows = F.col("_adp") * matches.summary_rows()
+    return met.groupBy("date").agg(
         F.sum(rows).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_proj").isNull(), rows)), F.lit(0)).alias("without_projection"),
-        F.coalesce(F.sum(F.when(F.col("gsis_id").isNull(), rows)), F.lit(0)).alias("without_gsis_id"))
+        F.sum(F.when(F.col("projections") == 0, rows).otherwise(0)).alias("without_projection"),
+        F.sum(F.col("_adp") * matches.rows_without_id()).alias("without_gsis_id"))
 
 
 def line_quality(spark: SparkSession, base: str) -> DataFrame:

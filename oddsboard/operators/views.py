@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsboard.session import cut_lineage
+
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Rows of a history whose date equals the table's greatest date (all runs of it).
@@ -58,6 +60,32 @@ def sort_page(df: DataFrame, order: Sequence[Column], offset: int = 0, n: int =
     return numbered.where(F.col(number_col) > offset).select(number_col, *df.columns)
 
 
+def sort_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` written once in ranges of ``order``, numbered in ``_range``, for :func:`far_page`.
+
+    Rows that tie in ``order`` are dealt out by their content, so a common value spreads over many ranges."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order, F.xxhash64(*df.columns)).withColumn("_range", F.spark_partition_id())
+    return cut_lineage(ranged, "sort-ranges")
+
+
+def far_page(ranges: DataFrame, order: Sequence[Column], offset: int = 0, n: int = 10, number_col: str = "row_no") -> DataFrame:
+    """The page that :func:`sort_page` gives, at any offset: the rows of each range are counted, and only
+    the ranges that hold the page are read and sorted. An offset beyond the last row gives no rows."""
+    if offset < 0 or n < 0:
+        raise ValueError("offset and page size must not be negative")
+    before, seen, held = 0, 0, []
+    for part, size in ranges.groupBy("_range").count().orderBy("_range").collect():  # one row per range
+        if seen + size <= offset:
+            before = seen + size
+        elif seen < offset + n:
+            held.append(part)
+        seen += size
+    rows = ranges.where(F.col("_range").isin(held)).drop("_range")
+    page = sort_page(rows, [*order, F.xxhash64(*rows.columns)], offset - before, n, number_col)
+    return page.withColumn(number_col, F.col(number_col) + before)
+
+
 def player_trend(summary: DataFrame, player: str) -> DataFrame:
     """One player's draft-position history: player, adp, date, overall and position rank."""
     return summary.where(F.col("player") == F.lit(player)).select(

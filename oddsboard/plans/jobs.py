@@ -263,6 +263,14 @@ def projection_board_page(spark: SparkSession, base: str, offset: int = 0, n: in
         "row_no", "player", "team", "position", "espn_projections_l1", "vegas_projections_l1")
 
 
+def season_page(spark: SparkSession, base: str, offset: int | None = None, n: int = 50) -> DataFrame:
+    """One page of all draft positions of the season, earliest picks first; without an offset, the page that
+    starts in the middle. Only the part of the history that holds the page is sorted."""
+    order = [F.col(c).asc_nulls_last() for c in ("adp", "player", "team", "position", "date", "run_id", "index")]
+    ranges = views.sort_ranges(adp_history(spark, base), order)
+    return views.far_page(ranges, order, ranges.count() // 2 if offset is None else offset, n)
+
+
 def top_players_by_position(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     board = projection_board(spark, base).where(F.col("vegas_projections_l1").isNotNull())
     return views.top_k_by_group(board, "position", "vegas_projections_l1", k).select(

@@ -1,11 +1,14 @@
 """Incremental, restartable loading of the ADP history in landing order (without a stream).
 
-Each call takes the rows that landed since the last recorded mark, in slices of about
-``batch_rows`` rows cut at full hours of ``loaded_at``, and handles each
-slice like a stream micro-batch: land the raw rows, rebuild the touched runs, merge them
+Each call takes the rows that landed since the last recorded mark, in slices cut at full hours of
+``loaded_at``, and handles each slice like a stream micro-batch: land the raw rows, rebuild the touched runs, merge them
 into the history by run. After a slice is merged its mark is appended to the progress
 table; a stop between the merge and the mark only repeats an idempotent slice.
 
+A slice has at least ``batch_rows`` rows, and at least half of all that wait. Each slice rebuilds the runs
+and rewrites the dates it touches, whatever its size, so a long backlog cut into even small slices would write
+the same dates over and over; cut by halves, the slices only grow in number with the logarithm of the backlog.
+
 The mark is the last instant that was read, and how many rows it had. An hour may still be filling,
 and more rows may land in the same instant, so the next call reads on from that instant, inclusive.
 """
@@ -35,10 +38,12 @@ def _progress(spark: SparkSession, location: str) -> tuple[int, dt.datetime | No
 
 
 def _slice_end(pending: DataFrame, batch_rows: int) -> dt.datetime | None:
-    """The last instant of the hour in which ``batch_rows`` rows have landed, from counts per hour."""
+    """The last instant of the hour in which ``batch_rows`` rows, and half of those pending, have landed, from
+    counts per hour."""
     hours = pending.groupBy(F.date_trunc("hour", F.col("loaded_at").cast("timestamp_ntz")).cast("timestamp_ntz").alias("hour")).count().orderBy("hour")
-    total, last = 0, None
-    for r in hours.collect():
+    total, last, found = 0, None, hours.collect()
+    batch_rows = max(batch_rows, sum(r["count"] for r in found) // 2)
+    for r in found:
         total, last = total + r["count"], r["hour"] + dt.timedelta(hours=1, microseconds=-1)
         if total >= batch_rows:
             break

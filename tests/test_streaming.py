@@ -12,7 +12,7 @@ from oddsboard.plans.histories import build_adp_history, build_projection_histor
 from oddsboard.schemas import ADP_ROWS, BOOK_LINES, PROJECTION_ROWS
 from oddsboard.sources.history import read_history
 from oddsboard.streaming import maintain
-from oddsboard.streaming.resume import load_adp_increments
+from oddsboard.streaming.resume import _slice_end, load_adp_increments
 from tests import builders as b
 
 
@@ -117,3 +117,10 @@ def test_a_stop_between_landing_and_merging_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(maintain, "merge_snapshot_runs", merge)
     handle(rows, 0)
     assert _rows(read_history(spark, out, "nfl_adp")) == _rows(build_adp_history(rows).rows)
+
+
+def test_a_backlog_is_cut_by_halves(spark):
+    rows = adp_input(spark)[0].crossJoin(spark.range(8).withColumnRenamed("id", "hour")).withColumn(
+        "loaded_at", F.col("loaded_at") + F.expr("make_interval(0,0,0,0,int(hour))"))
+    assert _slice_end(rows, 1).hour == rows.agg(F.min("loaded_at")).first()[0].hour + 3
+    assert _slice_end(rows, 100).hour == rows.agg(F.max("loaded_at")).first()[0].hour

@@ -124,3 +124,12 @@ def test_a_backlog_is_cut_by_halves(spark):
         "loaded_at", F.col("loaded_at") + F.expr("make_interval(0,0,0,0,int(hour))"))
     assert _slice_end(rows, 1).hour == rows.agg(F.min("loaded_at")).first()[0].hour + 3
     assert _slice_end(rows, 100).hour == rows.agg(F.max("loaded_at")).first()[0].hour
+
+
+def test_landed_projections_keep_their_instants(spark):
+    exact = F.col("loaded_at") + F.expr("make_interval(0,0,0,0,0,0,0.123456)")
+    lines = b.lines(spark, [("A", "Ints", "O 1")]).withColumn("loaded_at", exact)
+    batch = maintain.projection_envelope(lines, b.projections(spark, [("A", "T", "QB", {})]))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    maintain.projection_history_batch(out)(batch, 0)
+    assert maintain.landed(spark, out, "book_lines", BOOK_LINES).first()["loaded_at"] == lines.first()["loaded_at"]

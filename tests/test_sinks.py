@@ -97,3 +97,11 @@ def test_write_histories_merge_is_idempotent(spark, data_dir):
     assert _counts(read_history(spark, location, "nfl_adp")) == _counts(jobs.adp_history(spark, base))
     assert _counts(read_history(spark, location, "nfl_projections")) == _counts(jobs.projection_history(spark, base))
     assert spark.read.parquet(f"{location}/refused_runs").select("run_id").distinct().count() == 3
+
+
+def test_a_merge_writes_new_rows_to_the_shared_folder_once(spark, monkeypatch):
+    rows = build_adp_history(builders.adp(spark, [("A", "T", "RB", "1")])).rows
+    copies, overwrite = [], history._overwrite
+    monkeypatch.setattr(history, "_overwrite", lambda spark, copy, dates, path: copies.append(copy) or overwrite(spark, copy, dates, path))
+    new = merge_snapshot_runs(rows, _fresh(), "nfl_adp")
+    assert all(copies[0] in f for f in new.inputFiles())

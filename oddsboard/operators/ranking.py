@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsboard.session import cut_lineage
+from oddsboard.session import cut_lineage, in_place
 
 
 def range_splits(df: DataFrame, value: str) -> list:
@@ -83,22 +83,30 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, out: str,
     return join_back(df, value_ranks(df, by, value, out, descending), [*by, value])
 
 
+#: Consecutive buckets (capture pages) that are numbered together.
+BLOCK = 64
+
+
+def with_block(df: DataFrame, bucket: str) -> DataFrame:
+    """``df`` with ``_block``, which joins ``BLOCK`` consecutive integer buckets."""
+    return df if "_block" in df.columns else df.withColumn("_block", F.floor(F.col(bucket) / BLOCK))
+
+
 def ordinal_within(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str],
-                   out: str) -> DataFrame:
+                   out: str, keep: Callable = in_place) -> DataFrame:
     """``df`` with ``out``: the 0-based position of each row within its ``group`` in order of
     ``bucket`` and then ``order``, numbered without gaps.
 
-    Rows are numbered inside each (group, bucket) - a capture page, bounded by the page size -
-    and each bucket is shifted by the row count of the buckets before it. The group and
-    bucket columns must not be NULL: the join back to the offsets (one row per bucket) then
-    uses plain equality and reuses the rows' partitioning from the numbering window, so only
-    the small offsets table moves."""
-    local = df.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(*order)) - 1)
-    sizes = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = prefix_sums(sizes, group, bucket, "_n", "_off")
-    joined = join_back(local, offsets, [*group, bucket], "inner", not_null=[*group, bucket])
-    return joined.select(*df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(out))
+    Rows are numbered inside blocks of consecutive buckets - capture pages, so a block is bounded by the
+    page size - and each block is shifted by the row count of the blocks before it. There are so few
+    blocks that these offsets go to every task and the rows stay where they are. ``keep`` holds the rows
+    numbered inside their blocks, which are also counted. The group and bucket columns must not be NULL."""
+    inside = Window.partitionBy(*group, "_block").orderBy(bucket, *order)
+    local = keep(with_block(df, bucket).withColumn("_pos", F.row_number().over(inside) - 1), "numbered-rows")
+    offsets = prefix_sums(local.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n")), group, "_block", "_n", "_off")
+    keys = [*group, "_block"]
+    joined = join_back(local, F.broadcast(offsets), keys, "inner", not_null=keys)
+    return joined.select(*[c for c in df.columns if c != "_block"], (F.col("_off") + F.col("_pos")).cast("bigint").alias(out))
 
 
 def prefix_sums(sizes: DataFrame, group: Sequence[str], bucket: str, size: str, out: str,

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsboard.functions.text import read_decimal, strip_periods, upper_team
-from oddsboard.operators.blending import attach_blend, blend_matched, match_lines
+from oddsboard.operators.blending import MATCH_KEYS, attach_blend, with_name
 from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_values,
                                           refused_adp_value_runs, refused_projection_value_runs,
                                           typed_adp)
 from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
-from oddsboard.operators.ranking import join_back, ordinal_within, with_run_ranks
+from oddsboard.operators.ranking import join_back, ordinal_within, with_block, with_run_ranks
 from oddsboard.operators.repair import repair_lines, repair_projections
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER
 from oddsboard.schemas import ADP_HISTORY_COLUMNS, PROJECTION_HISTORY_COLUMNS
@@ -43,7 +43,7 @@ def _with_history(refused: DataFrame, history: str) -> DataFrame:
 def adp_history_from_typed(typed: DataFrame, keep: Callable = cut_lineage) -> DataFrame:
     """ADP history rows from typed ADP rows of accepted runs (with ``page_no``, ``row_no`` and
     a row id column ``adp_row_id`` giving the capture order)."""
-    numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "adp_row_id"], "index")
+    numbered = ordinal_within(typed, ["run_id"], "page_no", ["row_no", "adp_row_id"], "index", keep)
     ranked = with_run_ranks(numbered, "adp", keep)
     return ranked.select(*ADP_HISTORY_COLUMNS)
 
@@ -55,7 +55,7 @@ def build_adp_history(adp_rows: DataFrame, keep: Callable = cut_lineage) -> Buil
     ``keep`` holds results that several branches read: written once by default, or planned
     :func:`~oddsboard.session.in_place` for a small selection of rows."""
     refused = keep(refused_adp_value_runs(adp_rows), "refused-runs")
-    return Build(lambda: adp_history_from_typed(keep(typed_adp(adp_rows, refused), "typed-adp"), keep),
+    return Build(lambda: adp_history_from_typed(typed_adp(with_block(adp_rows, "page_no"), refused, ["run_id", "_block"]), keep),
                  _with_history(refused, ADP_HISTORY))
 
 
@@ -70,9 +70,7 @@ def projection_history_from(values: DataFrame, projections: DataFrame, refused:
 
     def rows() -> DataFrame:
         wide_ok = drop_runs(wide, refused, "projection").select("run_id", "player", "date", *BLEND_STAT_ORDER)
-        proj_ok = keep(drop_runs(projections, refused), "typed-projections")
-        blended = blend_matched(match_lines(wide_ok, proj_ok))
-        return attach_blend(proj_ok, blended.drop("date")).select(*PROJECTION_HISTORY_COLUMNS)
+        return attach_blend(wide_ok, drop_runs(projections, refused)).select(*PROJECTION_HISTORY_COLUMNS)
 
     return Build(rows, _with_history(refused, PROJECTION_HISTORY))
 
@@ -83,9 +81,9 @@ def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame,
 
     A run is refused when one player has two lines for one stat, or when a projection stat
     is not a plain decimal number. ``keep`` is that of :func:`build_adp_history`."""
-    projections = drop_redeliveries(projection_rows, "proj_row_id",
-                                    ["run_id", "date", "player", "team", "position", *SITE_STAT_ORDER]).select(
-        "proj_row_id", "run_id", "date", "player", "team", "position",
+    projections = drop_redeliveries(with_name(projection_rows), "proj_row_id",
+                                    ["run_id", "_name", "date", "player", "team", "position", *SITE_STAT_ORDER], MATCH_KEYS).select(
+        "proj_row_id", "run_id", "_name", "date", "player", "team", "position",
         *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
     return projection_history_from(line_values(book_lines), projections,
                                    refused_projection_value_runs(projection_rows), keep)
@@ -98,10 +96,8 @@ def repair_projection_history(book_lines: DataFrame, projection_rows: DataFrame)
     projections = repair_projections(projection_rows)
     lines = cut_lineage(repair_lines(book_lines, projections.select("run_id", "player")), "repaired-lines")
     carried = join_back(projections, lines.select("run_id", "player", "carried_lines"), ["run_id", "player"]).fillna(0, ["carried_lines"])
-    carried = cut_lineage(carried, "repaired-projections")
-    blended = blend_matched(match_lines(lines, carried))
     counts = ["carried_lines", "carried_stats"]
-    return attach_blend(carried, blended, counts).select(*PROJECTION_HISTORY_COLUMNS, *counts)
+    return attach_blend(lines, carried, counts).select(*PROJECTION_HISTORY_COLUMNS, *counts)
 
 
 def join_adp_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:

@@ -38,3 +38,8 @@ def assert_same(spark_rows, sql_rows, label=""):
     assert not extra and not missing, (
         f"{label}: {sum(extra.values())} extra, {sum(missing.values())} missing; "
         f"extra e.g. {list(extra)[:2]}, missing e.g. {list(missing)[:2]}")
+
+
+def plan(df) -> str:
+    """The physical plan of ``df``, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

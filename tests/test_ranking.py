@@ -4,8 +4,11 @@ import random
 
 import pytest
 
-from oddsboard.operators.ranking import average_rank
+from oddsboard.operators.cleaning import typed_adp
+from oddsboard.operators.ranking import average_rank, ordinal_within, with_block
 from oddsboard.operators.views import top_k_by_group
+from tests import builders
+from tests.compare import plan
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +46,19 @@ def test_first_of_each_group(scores):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "position string, score double")
     assert average_rank(df, ["position"], "score", "rank").count() == 0
+
+
+def test_rows_are_numbered_across_blocks_of_pages(spark):
+    pages = [0, 1, 63, 64, 65, 200, 5000]
+    df = spark.createDataFrame([(run, page, row) for run in (1, 2) for page in pages for row in range(3)], "run_id long, page_no int, row_no int")
+    got = ordinal_within(df, ["run_id"], "page_no", ["row_no"], "index").collect()
+    want = {(run, page, row): 3 * i + row for run in (1, 2) for i, page in enumerate(pages) for row in range(3)}
+    assert {tuple(r)[:3]: r["index"] for r in got} == want and len(got) == len(want)
+
+
+def test_adp_rows_are_dealt_out_once_to_be_numbered(spark):
+    rows = builders.adp(spark, [("A", "T", "RB", "1.5")])
+    typed = typed_adp(with_block(rows, "page_no"), rows.limit(0), ["run_id", "_block"])
+    kept = []
+    ordinal_within(typed, ["run_id"], "page_no", ["row_no"], "index", lambda df, name: kept.append(df) or df)
+    assert plan(kept[0]).count("Exchange hashpartitioning(run_id") == 1

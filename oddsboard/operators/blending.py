@@ -25,7 +25,7 @@ def match_lines(wide: DataFrame, projections: DataFrame, unlisted: bool = False,
 
     Team is ignored, so namesakes on different teams share a line. ``*_vegas`` are the line
     values, ``*_espn`` the projection's. With ``unlisted``, projections without lines stay too; ``_listed``
-    tells them apart. The columns ``keep`` of the projections come last."""
+    tells them apart. The columns ``keep``, of the projections or else of the lines, come last."""
     w, p = with_name(wide).alias("w"), with_name(projections).alias("p")
     same = (F.col("p.run_id") == F.col("w.run_id")) & (F.col("p._name") == F.col("w._name"))
     joined = p.join(w, same, "left" if unlisted else "inner")
@@ -35,7 +35,8 @@ def match_lines(wide: DataFrame, projections: DataFrame, unlisted: bool = False,
         F.col("p.run_id").alias("run_id"), F.col("p.player").alias("player"), F.col("p.team").alias("team"),
         F.col("p.position").alias("position"), F.col("p.date").alias("date"), *row_id,
         *[F.col(f"w.{s}").alias(f"{s}_vegas") for s in BLEND_STAT_ORDER],
-        *[F.col(f"p.{s}").alias(f"{s}_espn") for s in SITE_STAT_ORDER], *extra, *[F.col(f"p.{c}") for c in keep])
+        *[F.col(f"p.{s}").alias(f"{s}_espn") for s in SITE_STAT_ORDER], *extra,
+        *[F.col(f"p.{c}" if c in projections.columns else f"w.{c}") for c in keep])
 
 
 def blend_matched(matched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +59,7 @@ def attach_blend(wide: DataFrame, projections: DataFrame, keep: Sequence[str] =
     position (NULL equals NULL), ``*_dk`` and the vegas scores.
 
     k projection rows sharing those keys in one run give k times k rows, as the keys define; players without
-    lines keep NULL ``*_dk`` and vegas scores. The columns ``keep`` of the projections come last.
+    lines keep NULL ``*_dk`` and vegas scores. The columns ``keep`` come last, as in :func:`match_lines`.
 
     A projection's line is found by run and player, and the rows it shares its keys with have the same run and
     player, so both steps work on rows that were dealt out once."""

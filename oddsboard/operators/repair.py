@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsboard.functions.text import read_decimal
-from oddsboard.operators.cleaning import drop_redeliveries, line_values
+from oddsboard.functions.text import nth_token, read_decimal, stat_name
+from oddsboard.operators.blending import with_name
+from oddsboard.operators.cleaning import drop_redeliveries
 from oddsboard.operators.names import SITE_KEYS
-from oddsboard.operators.ranking import join_back
 from oddsboard.presets import SITE_STAT_ORDER, STATS
 from oddsboard.session import cut_lineage
 
@@ -22,28 +22,30 @@ def repair_lines(lines: DataFrame, players: DataFrame) -> DataFrame:
 
     Whether a run in between had the stat but no line for the player is told by counting: between a line and
     a failure that takes it, every run with the stat is one that failed for the player."""
-    values = line_values(lines)
+    # Players without lines come as rows without a stat, so that all of a player's rows are dealt out once.
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("line_id", "long"), ("stat", "string"), ("label", "string"))]
+    listed = lines.select("run_id", "player", "line_id", "stat", "label").unionByName(players.select("run_id", "player", *none))
+    values = drop_redeliveries(with_name(listed), "line_id", ["run_id", "player", "stat", "label", "_name"], ["_name"]).select(
+        "run_id", "player", "_name", stat_name(F.col("stat")).alias("stat"), read_decimal(nth_token(F.col("label"), 1)).alias("value"))
     cells = []
     for s in STATS:
         value = F.when(F.col("stat") == s, F.col("value"))
-        listed = F.count(F.when(F.col("stat") == s, 1))
-        agreed = (F.count(value) == listed) & (F.min(value) == F.max(value))
-        cells += [(listed > 0).alias(f"_listed_{s}"), F.when(agreed, F.max(value)).alias(s)]
-    held = cut_lineage(values.groupBy("run_id", "player").agg(*cells), "player-lines")
+        found = F.count(F.when(F.col("stat") == s, 1))
+        agreed = (F.count(value) == found) & (F.min(value) == F.max(value))
+        cells += [(found > 0).alias(f"_listed_{s}"), F.when(agreed, F.max(value)).alias(s)]
+    held = values.groupBy("run_id", "player", "_name").agg(*cells)
 
     # One row per run of the calendar, with how many runs so far had each stat.
-    runs = players.select("run_id").distinct().join(
-        held.groupBy("run_id").agg(*[F.max(f"_listed_{s}").alias(f"_has_{s}") for s in STATS]), "run_id", "full")
+    has = {s: F.coalesce(F.max(stat_name(F.col("stat")) == s), F.lit(False)) for s in STATS}
+    runs = cut_lineage(listed.groupBy("run_id").agg(*[has[s].alias(f"_has_{s}") for s in STATS]), "runs")
     so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has = {s: F.coalesce(f"_has_{s}", F.lit(False)) for s in STATS}
-    runs = cut_lineage(runs.select("run_id", *[has[s].alias(f"_has_{s}") for s in STATS], *[
-        F.sum(has[s].cast("int")).over(so_far).alias(f"_runs_{s}") for s in STATS]), "run-calendar")
+    runs = runs.select("*", *[F.sum(F.col(f"_has_{s}").cast("int")).over(so_far).alias(f"_runs_{s}") for s in STATS])
 
-    rows = players.select("run_id", "player").distinct().join(held, ["run_id", "player"], "full").join(runs, "run_id")
-    upto = Window.partitionBy("player").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy("player").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    unread = {s: F.coalesce(f"_listed_{s}", F.lit(False)) & F.col(s).isNull() for s in STATS}
-    rows = rows.select("run_id", "player", *STATS, *[(~F.col(f"_has_{s}") | unread[s]).alias(f"_failed_{s}") for s in STATS], *[
+    rows = held.join(F.broadcast(runs), "run_id")
+    upto = Window.partitionBy("_name").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_name").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    unread = {s: F.col(f"_listed_{s}") & F.col(s).isNull() for s in STATS}
+    rows = rows.select("run_id", "player", "_name", *STATS, *[(~F.col(f"_has_{s}") | unread[s]).alias(f"_failed_{s}") for s in STATS], *[
         (F.col(f"_runs_{s}") - F.sum(unread[s].cast("int")).over(upto)).alias(f"_good_{s}") for s in STATS])
     rows = rows.select("*", *[F.last(F.when(F.col(s).isNotNull(), F.struct(F.col(s).alias("line"), F.col(f"_good_{s}").alias("good"))),
                                      ignorenulls=True).over(before).alias(f"_last_{s}") for s in STATS])
@@ -58,19 +60,14 @@ def repair_projections(projection_rows: DataFrame) -> DataFrame:
     """Typed projection rows of every run. An unreadable stat is the latest earlier readable one of the same
     player, team and position, in order of capture, or 0; ``carried_stats`` counts those taken from earlier.
 
-    Rows are compared inside their run, and runs by one row each, so that no task sorts all rows of a player."""
-    rows = drop_redeliveries(projection_rows, "proj_row_id", ["run_id", "date", "page_no", "row_no", *SITE_KEYS, *SITE_STAT_ORDER])
-    rows = cut_lineage(rows.select("proj_row_id", "run_id", "date", "page_no", "row_no", *SITE_KEYS,
-                                   *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER]), "read-projections")
-    order = ["page_no", "row_no", "proj_row_id"]
-    keys = [*SITE_KEYS, "run_id"]
-    by_run = rows.groupBy(*keys).agg(*[F.max_by(s, F.when(F.col(s).isNotNull(), F.struct(*order))).alias(s) for s in SITE_STAT_ORDER])
-    runs = Window.partitionBy(*SITE_KEYS).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    by_run = by_run.select(*keys, *[F.last(s, ignorenulls=True).over(runs).alias(f"_before_{s}") for s in SITE_STAT_ORDER])
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = join_back(rows, by_run, keys, not_null=["run_id"]).select("*", *[
-        F.coalesce(F.last(s, ignorenulls=True).over(inside), f"_before_{s}").alias(f"_earlier_{s}") for s in SITE_STAT_ORDER])
+    Rows are dealt out by ``_name``, once for all that follows; a player has few in each run."""
+    columns = ["run_id", "date", "page_no", "row_no", *SITE_KEYS, "_name"]
+    rows = drop_redeliveries(with_name(projection_rows), "proj_row_id", [*columns, *SITE_STAT_ORDER], ["_name"]).select(
+        "proj_row_id", *columns, *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
+    before = Window.partitionBy("_name", "team", "position").orderBy("run_id", "page_no", "row_no", "proj_row_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.select("*", *[F.last(s, ignorenulls=True).over(before).alias(f"_earlier_{s}") for s in SITE_STAT_ORDER])
     carried = sum(((F.col(s).isNull() & F.col(f"_earlier_{s}").isNotNull()).cast("bigint") for s in SITE_STAT_ORDER),
                   F.lit(0).cast("bigint"))
-    return rows.select("proj_row_id", "run_id", "date", *SITE_KEYS, carried.alias("carried_stats"),
+    return rows.select("proj_row_id", "run_id", "date", *SITE_KEYS, "_name", carried.alias("carried_stats"),
                        *[F.coalesce(s, f"_earlier_{s}", F.lit(0.0)).alias(s) for s in SITE_STAT_ORDER])

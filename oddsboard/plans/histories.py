@@ -14,7 +14,7 @@ from oddsboard.operators.cleaning import (drop_redeliveries, drop_runs, line_val
                                           refused_adp_value_runs, refused_projection_value_runs,
                                           typed_adp)
 from oddsboard.operators.pivot import pivot_with_counts, refused_repeat_runs
-from oddsboard.operators.ranking import join_back, ordinal_within, with_block, with_run_ranks
+from oddsboard.operators.ranking import ordinal_within, with_block, with_run_ranks
 from oddsboard.operators.repair import repair_lines, repair_projections
 from oddsboard.presets import ADP_HISTORY, BLEND_STAT_ORDER, PROJECTION_HISTORY, SITE_STAT_ORDER
 from oddsboard.schemas import ADP_HISTORY_COLUMNS, PROJECTION_HISTORY_COLUMNS
@@ -93,11 +93,9 @@ def repair_projection_history(book_lines: DataFrame, projection_rows: DataFrame)
     """The projection history without refused runs: what a run failed to read is taken from the latest earlier
     run that could read it. ``carried_lines`` and ``carried_stats`` count those values in each row. Rows of
     runs that read everything equal those of :func:`build_projection_history`."""
-    projections = repair_projections(projection_rows)
-    lines = cut_lineage(repair_lines(book_lines, projections.select("run_id", "player")), "repaired-lines")
-    carried = join_back(projections, lines.select("run_id", "player", "carried_lines"), ["run_id", "player"]).fillna(0, ["carried_lines"])
+    lines = cut_lineage(repair_lines(book_lines, projection_rows.select("run_id", "player")), "repaired-lines")
     counts = ["carried_lines", "carried_stats"]
-    return attach_blend(lines, carried, counts).select(*PROJECTION_HISTORY_COLUMNS, *counts)
+    return attach_blend(lines, repair_projections(projection_rows), counts).select(*PROJECTION_HISTORY_COLUMNS, *counts).fillna(0, ["carried_lines"])
 
 
 def join_adp_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:

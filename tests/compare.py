@@ -43,3 +43,8 @@ def assert_same(spark_rows, sql_rows, label=""):
 def plan(df) -> str:
     """The physical plan of ``df``, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def physical_plan(df) -> str:
+    """The plan that Spark would run for ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,7 @@ from oddsboard.presets import ADP_HISTORY, PROJECTION_HISTORY, STATS
 from oddsboard.sources.history import read_history
 from oddsboard.sources.tables import scan_roster
 from tests import builders
-from tests.compare import assert_same
+from tests.compare import assert_same, physical_plan
 
 TABS = {"Ints": "ints", "Rush_TDs": "rush_tds", "Rec_TDs": "rec_tds"}
 
@@ -106,3 +106,9 @@ def test_directory_kept_current(spark, data_dir, tmp_path):
     got = season.stored_directory(spark, location)
     assert got.columns == want.columns
     assert_same(got.collect(), want.collect())
+
+
+def test_repair_deals_projections_out_once(spark):
+    lines, rows = captures(random.Random(3))
+    plan = physical_plan(repair_projection_history(*tables(spark, lines, rows)))
+    assert plan.count("Exchange hashpartitioning") == 1  # the few lines go to every task

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsboard.session import cut_lineage
+
 PLAYER = ("player", "team", "position")
 
 
@@ -81,6 +83,11 @@ def lead_lag(points: DataFrame, adp: DataFrame, max_lag: int = 14) -> DataFrame:
                         F.when(F.col("_vary"), F.col("_xy") / (F.col("_sx") * F.col("_sy"))).alias("correlation"))
 
 
+def daily_positions(adp: DataFrame) -> DataFrame:
+    """The mean draft position of every player and day; a player's days lie together."""
+    return adp.select(*PLAYER, "date", "adp").repartition(*PLAYER).groupBy(*PLAYER, "date").agg(F.avg("adp").alias("adp"))
+
+
 def forecast_positions(adp: DataFrame, origin: dt.date, horizon: int = 7) -> DataFrame:
     """Each player's average draft position ``horizon`` days after ``origin``, from rows up to it.
 
@@ -91,7 +98,7 @@ def forecast_positions(adp: DataFrame, origin: dt.date, horizon: int = 7) -> Dat
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    daily = adp.groupBy(*PLAYER, "date").agg(F.avg("adp").alias("adp")).withColumn("_day", _day())
+    daily = daily_positions(adp).withColumn("_day", _day())
     target = origin + dt.timedelta(days=horizon)
     days = Window.partitionBy(*PLAYER).orderBy("_day")
     means = {"_week": days.rangeBetween(-6, 0), "_month": days.rangeBetween(-27, 0),
@@ -100,6 +107,8 @@ def forecast_positions(adp: DataFrame, origin: dt.date, horizon: int = 7) -> Dat
         "*", *[(F.avg("adp").over(w) - F.col("adp")).alias(c) for c, w in means.items()],
         (F.max("adp").over(days.rangeBetween(horizon, horizon)) - F.col("adp")).alias("_change"),
         F.max("date").over(Window.partitionBy(*PLAYER)).alias("_last"))
+    # The fit reads these rows several times: once to see whether there are any, twice to learn.
+    past = cut_lineage(past.where(F.col("_change").isNotNull() | (F.col("date") == F.col("_last"))), "past-days")
     features = VectorAssembler(inputCols=list(means), outputCol="_features")
     known = past.where(F.col("_change").isNotNull())
     change = F.lit(0.0)

@@ -109,7 +109,7 @@ def book_leads_market(spark: SparkSession, base: str) -> DataFrame:
 def forecast_adp(spark: SparkSession, base: str, horizon: int = 7) -> DataFrame:
     """Draft positions a week after the newest date, and a week after the date a week before it, where
     the outcome is known and shows how far to trust the forecast."""
-    adp = cut_lineage(typed_adp(read_table(spark, base, "adp_rows")).select(*movement.PLAYER, "date", "adp"), "adp")
+    adp = cut_lineage(movement.daily_positions(typed_adp(read_table(spark, base, "adp_rows"))), "daily-positions")
     newest = adp.agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
     backtest = movement.forecast_positions(adp, newest - dt.timedelta(days=horizon), horizon)
     return backtest.unionByName(movement.forecast_positions(adp, newest, horizon))

@@ -11,6 +11,7 @@ from oddsboard.operators.movement import forecast_positions, lead_lag, line_peri
 from oddsboard.operators.names import link_players, link_typed_names, name_key
 from oddsboard.plans import market
 from tests import builders
+from tests.compare import physical_plan
 
 START = dt.date(2023, 8, 1)
 
@@ -96,6 +97,12 @@ def test_forecast_ignores_later_rows(spark):
     assert all(r["forecast_adp"] == r["last_adp"] for r in first) and len(first) == 8
 
 
+def test_forecast_takes_its_means_once(spark):
+    rows = [(f"P{p}", "Brk", "RB", day(n), float(p + n % 3)) for p in range(4) for n in range(20)]
+    df = spark.createDataFrame(rows, "player string, team string, position string, date date, adp double")
+    assert "Window" not in physical_plan(forecast_positions(df, day(15)))  # the fit and the forecast read what was kept
+
+
 def test_draft_sheet(spark, tmp_path):
     builders.projections(spark, [("A.J. Korvane", "Brk", "RB", {"rush_yards": "100", "rush_tds": "2"}),
                                  ("A.J. Korvane", "Brk", "RB", {"rush_yards": "999"}),  # repeated on the next page

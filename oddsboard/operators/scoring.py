@@ -1,8 +1,10 @@
-"""Fantasy scores: weighted sums of the eight stats, compiled to Column expressions."""
+"""Fantasy scores: weighted sums of the eight stats, as Column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,7 @@ def score_leagues(projections: DataFrame, prefix: str = "espn_projections",
 def league_weights(rules: DataFrame) -> dict[str, dict[str, float]]:
     """The league rules table as ``{league_id: {stat: weight}}``.
 
-    The rules are configuration of fixed size (a few leagues times eight stats); they are
-    fetched once and compiled into the plan as literals."""
+    The rules are configuration of small size (leagues times eight stats) and are fetched once."""
     rows = rules.select("league_id", "stat", "weight").distinct().collect()
     leagues: dict[str, dict[str, float]] = {}
     for r in rows:
@@ -46,15 +47,19 @@ def league_weights(rules: DataFrame) -> dict[str, dict[str, float]]:
 def score_by_league_rules(projections: DataFrame, rules: DataFrame, keep=("proj_row_id",)) -> DataFrame:
     """One row per projection row and league with the columns ``keep`` and that league's score.
 
-    Each row carries an array of (league, score) built from literal weights and is exploded,
-    so the work is one narrow, code-generated projection with no join and no shuffle."""
+    The leagues go to every task as one row each with their weights. However many there are, they share
+    one short expression, and no projection is shuffled for it."""
     leagues = league_weights(rules)
     if not leagues:
         return projections.select(*keep, F.lit(None).cast("string").alias("league_id"),
                                   F.lit(None).cast("double").alias("score")).limit(0)
-    scored = F.array(*[F.struct(F.lit(lid).alias("league_id"), score_expr(w).alias("score"))
-                       for lid, w in sorted(leagues.items())])
-    return projections.select(*keep, F.inline(scored))
+    weights = projections.sparkSession.createDataFrame(
+        [(lid, not w, *[w.get(s) for s in STATS]) for lid, w in sorted(leagues.items())],
+        ", ".join(["_league string", "_empty boolean", *[f"_w_{s} double" for s in STATS]]))
+    # Adding -0.0 changes no number, 0.0 included, so a stat without a weight leaves the sum as it is.
+    terms = [F.when(F.col(f"_w_{s}").isNull(), F.lit(-0.0)).otherwise(F.col(s) * F.col(f"_w_{s}")) for s in STATS]
+    score = F.when(F.col("_empty"), F.lit(0.0)).otherwise(reduce(add, terms))
+    return projections.crossJoin(F.broadcast(weights)).select(*keep, F.col("_league").alias("league_id"), score.alias("score"))
 
 
 def score_one_league(projections: DataFrame, rules: DataFrame, league_id: str) -> DataFrame | None:

@@ -3,10 +3,12 @@ and adds nothing. Every page, name and number here is made up for the tests."""
 
 import datetime as dt
 
+from oddsboard.functions.html import find_elements, find_in_stretches
 from oddsboard.operators.extraction import (element_text, extract_adp_rows, extract_board_rows, extract_line_cards,
                                             extract_projection_rows)
 from oddsboard.plans.refresh import adp_history_from_pages
-from oddsboard.presets import ADP_CELL, BOARD_PLAYER, BOARD_POSITION, BOARD_TEAM, PROJECTION_CELLS, SITE_STAT_ORDER
+from oddsboard.presets import (ADP_CELL, BOARD_PLAYER, BOARD_POSITION, BOARD_TEAM, LINE_CARD, LINE_LABEL, LINE_PLAYER,
+                               PROJECTION_CELLS, SITE_STAT_ORDER)
 from oddsboard.schemas import CAPTURE_PAGES
 
 DAY = dt.date(2026, 9, 8)
@@ -140,3 +142,16 @@ def test_pages_of_any_build(spark):
     assert got == want + [(2, "projections", "jsx-5150417326", 0, "P5", None, stats(5)["rec_tds"])]
     assert [(r.run_id, r.source) for r in bad.collect()] == [(2, "adp")]
     assert adp_history_from_pages(pages.where("run_id = 1")).rows.count() == 3  # refreshes survive a new build too
+
+
+def test_long_line_page_is_held_in_stretches():
+    selectors = {"card": LINE_CARD, "player": LINE_PLAYER, "label": LINE_LABEL}
+    card = lambda n: _tag(LINE_CARD, f"<p>{_tag(LINE_PLAYER, f'P{n} &amp; Co')}" + (_tag(LINE_LABEL, f"O {n}") if n % 7 else ""))
+    page = f"<html><div>{NOISE}{''.join(map(card, range(30_000)))}{_tag(LINE_CARD, 'left open')[:-6]}</div></html>"
+
+    def read(found):
+        return [[None if (x := found.first_inside(c, n)) is None else found.text(x) for n in ("player", "label")] for c, _ in found.hits["card"]]
+
+    stretches = list(find_in_stretches(page, selectors, "card"))
+    assert [row for s in stretches for row in read(s)] == read(find_elements(page, selectors))
+    assert max(len(s.elements) for s in stretches) < 1100

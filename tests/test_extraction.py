@@ -3,8 +3,10 @@ and adds nothing. Every page, name and number here is made up for the tests."""
 
 import datetime as dt
 
+import pyarrow as pa
+
 from oddsboard.functions.html import find_elements, find_in_stretches
-from oddsboard.operators.extraction import (element_text, extract_adp_rows, extract_board_rows, extract_line_cards,
+from oddsboard.operators.extraction import (ADP_FIELDS, _board_rows, element_text, extract_adp_rows, extract_board_rows, extract_line_cards,
                                             extract_projection_rows)
 from oddsboard.plans.refresh import adp_history_from_pages
 from oddsboard.presets import (ADP_CELL, BOARD_PLAYER, BOARD_POSITION, BOARD_TEAM, LINE_CARD, LINE_LABEL, LINE_PLAYER,
@@ -155,3 +157,11 @@ def test_long_line_page_is_held_in_stretches():
     stretches = list(find_in_stretches(page, selectors, "card"))
     assert [row for s in stretches for row in read(s)] == read(find_elements(page, selectors))
     assert max(len(s.elements) for s in stretches) < 1100
+
+
+def test_board_pages_are_read_a_few_at_a_time():
+    html = board_page([{"player": "A", "team": "Brk", "position": "RB", "adp": "1"}])
+    n = 100
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "run_id": [1] * n, "date": [DAY] * n, "page_no": [1] * n, "html": [html] * n})
+    sizes = [b.num_rows for b in _board_rows(ADP_FIELDS, 50)(iter([batch]))]
+    assert sum(sizes) == n and max(sizes) <= 8

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsboard.llm import (alignment, archives, byte_pairs, decontamination, embeddings, languages, lines, personal_data, quality, ranking, simhash,
                            token_counts, token_store)
-from oddsboard.session import cut_lineage, fresh_location
+from oddsboard.session import fresh_location
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -111,8 +111,8 @@ def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
 def encoded_and_decoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document with byte-pair ranks, decodes the ids and gives digests of both."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    # Written first: a task that assembles and decodes at once would hold two Python workers.
-    encoded = cut_lineage(byte_pairs.encode_documents(table(spark, base, "documents"), ranks), "token-ids")
+    # Decoded where they are assembled: written out, the ids would take nearly as much disk as the texts.
+    encoded = byte_pairs.encode_documents(table(spark, base, "documents"), ranks)
     return byte_pairs.decode_documents(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

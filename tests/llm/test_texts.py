@@ -1,5 +1,6 @@
 """Text operators against direct computations on small made-up rows, odd ones included."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from oddsboard.llm import byte_pairs, decontamination, languages, lines, personal_data, quality, simhash, token_counts, token_store
 from oddsboard.llm.pretokens import byte_level_pieces, word_level_pieces
-from oddsboard.llm.queries import vocabulary
+from oddsboard.llm.queries import encoded_and_decoded_documents, vocabulary
+from oddsboard.session import shared_dir
 
 PIECES = ["it's", "we'll", "a", "The", "foo", "Été", "É", "İ", "é", "²", "23", ",", "...", "!!", "'", "''s", "--'s", "\x00", "\x1c", "\xa0", " ", " ",
           "  ", "\n", "\n\n", "\r\n", "\t", "漢字", "ΣΑΣ", "😀", "<|endoftext|>", "<|startoftext|>"]
@@ -65,6 +67,15 @@ def test_byte_pairs_round_trip(docs):
         assert r.ids == whole.encode_ordinary(texts[r.doc_id]) and bytes(r.data).decode() == texts[r.doc_id]
 
 
+def test_round_trip_stores_only_word_lists(spark, docs, tmp_path):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert encoded_and_decoded_documents(spark, str(tmp_path)).where("decoded_sha256 is not null").count() == docs.count()
+    added = [name for name in set(os.listdir(folder)) - before if name.count("-") < 4]  # Spark keeps a folder of its own there
+    assert len(added) == 1 and added[0].startswith("word-lists-")
+
+
 def near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1

@@ -381,7 +381,8 @@ def adp_movement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_consensus_adp(spark: SparkSession, base: str) -> DataFrame:
-    return _accepted_adp(spark, base).groupBy("player", "team", "position", "date").agg(
+    keys = ["player", "team", "position", "date"]
+    return typed_adp(_read(spark, base, "adp_rows"), together=keys).groupBy(*keys).agg(
         F.countDistinct("run_id").alias("runs"), F.avg("adp").alias("mean_adp"), F.min("adp").alias("best_adp"))
 
 

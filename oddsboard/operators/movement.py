@@ -18,14 +18,15 @@ def line_periods(values: DataFrame) -> DataFrame:
 
     A line of 0 or NULL is no line, yet shows that the book still lists the player. The book pulled a
     line when a run has the stat but not the player; that ends the period even if the same number
-    comes back. Windows hold one player's lines of one stat, at most one per run."""
+    comes back. Windows hold one player's lines of one stat, at most one per run; the list of runs goes to
+    every task, so lines that already lie together by player and stat stay where they are."""
     runs = values.select("stat", "run_id").distinct().select(
         "stat", "run_id", F.row_number().over(Window.partitionBy("stat").orderBy("run_id")).alias("_no"),
         F.count(F.lit(1)).over(Window.partitionBy("stat")).alias("_runs"))
     one = Window.partitionBy("player", "stat")
     in_order = one.orderBy("run_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    listed = (values.join(runs, ["stat", "run_id"])
+    listed = (values.join(F.broadcast(runs), ["stat", "run_id"])
               .withColumn("_gap", (F.col("_no") - F.lag("_no").over(in_order) > 1).cast("int"))
               .withColumn("_gaps", F.coalesce(F.sum("_gap").over(so_far), F.lit(0)))
               .withColumn("_all_gaps", F.max("_gaps").over(one)

@@ -32,7 +32,7 @@ def line_movement(spark: SparkSession, base: str) -> DataFrame:
     """The season's sportsbook lines as periods of unchanged value per player and stat."""
     lines = read_table(spark, base, "book_lines")
     refused = small_table(repeated_line_runs(line_values(lines)))
-    values = drop_redeliveries(lines, "line_id", ["run_id", "date", "player", "stat", "label"]).select(
+    values = drop_redeliveries(lines, "line_id", ["run_id", "date", "player", "stat", "label"], ["player", "stat"]).select(
         "run_id", "date", "player", "stat", read_decimal(nth_token(F.col("label"), 1)).alias("value"))
     return movement.line_periods(drop_runs(values, refused, "repeated-line"))
 

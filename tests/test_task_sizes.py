@@ -1,10 +1,12 @@
 """The rows and pages of a task stay as many when a table grows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from oddsboard import session
 from oddsboard.operators.cleaning import line_values
-from oddsboard.plans import jobs
+from oddsboard.plans import jobs, market
 from tests import builders
 from tests.compare import physical_plan
 
@@ -24,3 +26,11 @@ def test_daily_positions_are_dealt_out_once(spark, tmp_path):
     daily = jobs.daily_consensus_adp(spark, str(tmp_path))
     assert daily.count() == 50
     assert physical_plan(daily).count("Exchange hashpartitioning") == 2  # the rows, and the refused runs
+
+
+def test_line_periods_are_dealt_out_once(spark, tmp_path):
+    builders.lines(spark, [(f"P{i}", "Ints", "O 1") for i in range(50)]).write.parquet(f"{tmp_path}/book_lines.parquet")
+    periods = market.line_movement(spark, str(tmp_path))
+    assert periods.count() == 50
+    lines = physical_plan(periods).split("BroadcastExchange")[0]  # the rest finds the runs
+    assert re.findall(r"hashpartitioning\((.*?), \d+\), (\w+)", re.sub(r"#\d+", "", lines)) == [("player, stat", "REPARTITION_BY_COL")]

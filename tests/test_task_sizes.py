@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from oddsboard import session
+from oddsboard.operators import extraction
 from oddsboard.operators.cleaning import line_values
 from oddsboard.plans import jobs, market
 from tests import builders
@@ -34,3 +35,10 @@ def test_line_periods_are_dealt_out_once(spark, tmp_path):
     assert periods.count() == 50
     lines = physical_plan(periods).split("BroadcastExchange")[0]  # the rest finds the runs
     assert re.findall(r"hashpartitioning\((.*?), \d+\), (\w+)", re.sub(r"#\d+", "", lines)) == [("player, stat", "REPARTITION_BY_COL")]
+
+
+def test_tasks_are_sent_few_pages(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_IN_TASK", 10)
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("<p>made up for the test</p>").alias("html"))
+    assert largest(extraction._spread(pages)) < 40
+    assert extraction.element_text(pages, "p").count() == 2000

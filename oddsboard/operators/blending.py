@@ -69,7 +69,8 @@ def attach_blend(wide: DataFrame, projections: DataFrame, keep: Sequence[str] =
     rows = score_leagues(rows, "espn_projections", lambda s: f"{s}_espn")
     scores = ["vegas_projections_l1", "vegas_projections_l2"]
     blend = F.struct(*[F.col(s).alias(f"{s}_dk") for s in BLEND_STAT_ORDER], *scores)
-    sharing = Window.partitionBy(*MATCH_KEYS, "team", "position")
+    sharing = Window.partitionBy(*MATCH_KEYS, "team", "position").orderBy("_listed").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     paired = rows.withColumn("_blends", F.collect_list(F.when(F.col("_listed"), blend)).over(sharing))
     return paired.select(*KEYS, *site, "date", "espn_projections_l1", "espn_projections_l2", *keep,
                          F.explode_outer("_blends").alias("_b")).select(

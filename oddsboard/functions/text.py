@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from oddsboard.presets import PLAIN_DECIMAL
 
-# One run of non-white-space characters; (?U) makes \S Unicode-aware, so U+00A0 separates.
-_TOKEN = r"(?U)\S+"
+# The token after n others; (?U) makes \S and \s Unicode-aware, so U+00A0 separates.
+_TOKEN = r"(?U)^\s*+(?:\S++\s++){%d}+(\S++)"
 
 
 def nth_token(c: Column, n: int = 1) -> Column:
     """The n-th (0-based) white-space-separated token of ``c``; NULL when there are too few."""
-    return F.get(F.regexp_extract_all(c, F.lit(_TOKEN), 0), F.lit(n))
+    return F.nullif(F.regexp_extract(c, _TOKEN % n, 1), F.lit(""))
 
 
 def read_decimal(c: Column) -> Column:

@@ -81,10 +81,10 @@ def build_projection_history(book_lines: DataFrame, projection_rows: DataFrame,
 
     A run is refused when one player has two lines for one stat, or when a projection stat
     is not a plain decimal number. ``keep`` is that of :func:`build_adp_history`."""
-    projections = drop_redeliveries(with_name(projection_rows), "proj_row_id",
-                                    ["run_id", "_name", "date", "player", "team", "position", *SITE_STAT_ORDER], MATCH_KEYS).select(
-        "proj_row_id", "run_id", "_name", "date", "player", "team", "position",
-        *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
+    # Stats are read before the rows are dealt out: numbers take less room than their text.
+    typed = with_name(projection_rows).select("proj_row_id", "run_id", "_name", "date", "player", "team", "position",
+                                              *[read_decimal(F.col(s)).alias(s) for s in SITE_STAT_ORDER])
+    projections = drop_redeliveries(typed, "proj_row_id", together=MATCH_KEYS)
     return projection_history_from(line_values(book_lines), projections,
                                    refused_projection_value_runs(projection_rows), keep)
 

@@ -98,17 +98,19 @@ def repair_projection_history(book_lines: DataFrame, projection_rows: DataFrame)
     return attach_blend(lines, repair_projections(projection_rows), counts).select(*PROJECTION_HISTORY_COLUMNS, *counts).fillna(0, ["carried_lines"])
 
 
-def join_adp_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:
+def join_adp_projections(adp: DataFrame, projections: DataFrame, team: str = "team") -> DataFrame:
     """Every ADP history row paired with each projection history row of equal period-free
-    player, team, position and date (NULL equals NULL, any run of that date), or NULLs."""
+    player, team, position and date (NULL equals NULL, any run of that date), or NULLs. ``team`` is the column
+    of ``adp`` that holds the team as the site writes it."""
     a = adp.withColumn("player", strip_periods(F.col("player"))).alias("a")
     p = projections.withColumn("player", strip_periods(F.col("player"))).alias("p")
-    cond = (F.col("a.player").eqNullSafe(F.col("p.player")) & F.col("a.team").eqNullSafe(F.col("p.team"))
+    cond = (F.col("a.player").eqNullSafe(F.col("p.player")) & F.col(f"a.{team}").eqNullSafe(F.col("p.team"))
             & F.col("a.position").eqNullSafe(F.col("p.position")) & (F.col("a.date") == F.col("p.date")))
     value_cols = [c for c in PROJECTION_HISTORY_COLUMNS if c not in ("run_id", "player", "team", "position", "date")]
     return a.join(p, cond, "left").select(
         *[F.col(f"a.{c}").alias(c) for c in ADP_HISTORY_COLUMNS],
-        F.col("p.run_id").alias("proj_run_id"), *[F.col(f"p.{c}").alias(c) for c in value_cols])
+        F.col("p.run_id").alias("proj_run_id"), *[F.col(f"p.{c}").alias(c) for c in value_cols],
+        *[F.col(f"a.{c}") for c in adp.columns if c not in (*ADP_HISTORY_COLUMNS, team)])
 
 
 def enrich_with_roster(df: DataFrame, roster: DataFrame) -> DataFrame:
@@ -125,8 +127,12 @@ def enrich_with_roster(df: DataFrame, roster: DataFrame) -> DataFrame:
 
 def build_summary(adp: DataFrame, projections: DataFrame, roster: DataFrame) -> DataFrame:
     """The dashboard's player summary: ADP history joined to the projection history and to
-    the roster by period-free name, team, position (and date for projections)."""
-    return enrich_with_roster(join_adp_projections(adp, projections), roster)
+    the roster by period-free name, team, position (and date for projections).
+
+    Roster ids are found first, for the narrow ADP rows: joined to projections the rows are more and wide, and
+    a roster too large to go to every task would have all of them shuffled once more."""
+    known = enrich_with_roster(adp.select("*", F.col("team").alias("_site_team")).withColumn("player", strip_periods(F.col("player"))), roster)
+    return join_adp_projections(known, projections, "_site_team")
 
 
 def first_adp_rows(adp: DataFrame, roster: DataFrame) -> DataFrame:

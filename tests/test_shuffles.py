@@ -2,6 +2,7 @@
 
 from oddsboard.operators.cleaning import line_values, typed_adp
 from oddsboard.plans import histories
+from oddsboard.schemas import HISTORY_SCHEMAS
 from tests import builders
 from tests.compare import physical_plan
 
@@ -15,3 +16,18 @@ def test_values_are_read_before_rows_are_dealt_out(spark):
     adp = typed_adp(builders.adp(spark, [("A", "T", "QB", "4")]), spark.createDataFrame([], "run_id long"))
     assert "as double" in physical_plan(adp).lower().split("exchange hashpartitioning")[1]
     assert [r["adp"] for r in adp.collect()] == [4.0]
+
+
+def history_rows(spark, history, **values):
+    row = [values.get(f.name) for f in HISTORY_SCHEMAS[history].fields]
+    return spark.createDataFrame([row], HISTORY_SCHEMAS[history])
+
+
+def test_roster_ids_are_found_before_projections_are_joined(spark):
+    key = {"player": "A.J. Korvane", "team": "Brk", "position": "RB", "date": builders.DAY, "run_id": 1}
+    summary = histories.build_summary(history_rows(spark, "nfl_adp", index=0, **key), history_rows(spark, "nfl_projections", **key),
+                                      builders.roster(spark, [("AJ Korvane", "BRK", "RB", "k1"), ("A.J. Korvane", "BRK", "RB", "k2")]))
+    last_join = next(line for line in physical_plan(summary).splitlines() if "Join" in line)
+    assert "date" in last_join
+    assert sorted((r["player"], r["team"], r["proj_run_id"], r["gsis_id"]) for r in summary.collect()) == [
+        ("AJ Korvane", "BRK", 1, "k1"), ("AJ Korvane", "BRK", 1, "k2")]

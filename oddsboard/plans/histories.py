@@ -137,9 +137,11 @@ def build_summary(adp: DataFrame, projections: DataFrame, roster: DataFrame) ->
 
 def first_adp_rows(adp: DataFrame, roster: DataFrame) -> DataFrame:
     """The ADP history rows that come first, by date, run and index, for some roster id or for none."""
-    known = enrich_with_roster(adp.withColumn("player", strip_periods(F.col("player"))), roster)
-    first = known.groupBy("gsis_id").agg(F.min(F.struct("date", "run_id", "index")).alias("f")).select("f.*").distinct()
-    return adp.join(first, ["date", "run_id", "index"], "left_semi").select(*adp.columns)
+    read = adp.select("*", F.col("player").alias("_player"), F.col("team").alias("_site_team"))  # matching changes both
+    known = enrich_with_roster(read.withColumn("player", strip_periods(F.col("player"))), roster)
+    row = ["date", "run_id", "index", F.col("_player").alias("player"), F.col("_site_team").alias("team"),
+           *[c for c in adp.columns if c not in ("date", "run_id", "index", "player", "team")]]
+    return known.groupBy("gsis_id").agg(F.min(F.struct(*row)).alias("f")).select("f.*").distinct().select(*adp.columns)
 
 
 def known_players(adp: DataFrame, roster: DataFrame) -> DataFrame:

@@ -31,3 +31,10 @@ def test_roster_ids_are_found_before_projections_are_joined(spark):
     assert "date" in last_join
     assert sorted((r["player"], r["team"], r["proj_run_id"], r["gsis_id"]) for r in summary.collect()) == [
         ("AJ Korvane", "BRK", 1, "k1"), ("AJ Korvane", "BRK", 1, "k2")]
+
+
+def test_first_positions_are_found_in_one_pass(spark):
+    adp = history_rows(spark, "nfl_adp", player="A.J. Korvane", team="Brk", position="RB", date=builders.DAY, run_id=1, index=0)
+    first = histories.first_adp_rows(adp, builders.roster(spark, [("AJ Korvane", "BRK", "RB", "k1")]))
+    assert physical_plan(first).count("Scan") == 2  # the history and the roster
+    assert first.collect() == adp.collect()

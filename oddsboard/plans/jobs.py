@@ -284,7 +284,8 @@ def _projection_counts(spark: SparkSession, base: str, chosen: Column | None = N
     refused = small_table(repeated_line_runs(line_values(lines)).unionByName(refused_projection_value_runs(proj)))
     if chosen is not None:
         lines, proj = lines.where(chosen), proj.where(chosen)
-    return matches.projection_counts(lines, typed_projections(proj, refused))
+    rows = drop_redeliveries(proj, "proj_row_id", ["run_id", *matches.KEY])  # stats don't matter to a count
+    return matches.projection_counts(lines, drop_runs(rows, refused, "projection"))
 
 
 def compact_summary(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """What is moved between tasks stays narrow, and no input is read or moved twice for one result."""
 
+from pyspark.sql import functions as F
+
 from oddsboard.operators.cleaning import line_values, typed_adp
-from oddsboard.plans import histories
+from oddsboard.plans import histories, jobs
 from oddsboard.schemas import HISTORY_SCHEMAS
 from tests import builders
 from tests.compare import physical_plan
@@ -38,3 +40,11 @@ def test_first_positions_are_found_in_one_pass(spark):
     first = histories.first_adp_rows(adp, builders.roster(spark, [("AJ Korvane", "BRK", "RB", "k1")]))
     assert physical_plan(first).count("Scan") == 2  # the history and the roster
     assert first.collect() == adp.collect()
+
+
+def test_projections_are_counted_without_their_stats(spark, tmp_path):
+    builders.lines(spark, [("A", "Ints", "O 1.5")]).write.parquet(f"{tmp_path}/book_lines.parquet")
+    builders.projections(spark, [("A", "T", "QB", {}), ("A", "T", "QB", {})]).write.parquet(f"{tmp_path}/projection_rows.parquet")
+    counts = jobs._projection_counts(spark, str(tmp_path))
+    assert "pass_yards" not in physical_plan(counts)
+    assert counts.agg(F.sum("projections")).first()[0] == 4
